@@ -43,7 +43,7 @@ NON_WHITESPACE = "[^" + _WS_CLASS + "]"
 # A maximal run of characters other than space, tab, LF, CR and FF.
 ASCII_TOKEN = "[^ \\t\\n\\r\\f]+"
 # The first character of each ASCII token.
-ASCII_TOKEN_START = "(?<![ \\t\\n\\r\\f])[^ \\t\\n\\r\\f]"
+ASCII_TOKEN_START = "(?<![^ \\t\\n\\r\\f])[^ \\t\\n\\r\\f]"
 
 # Punctuation blanked before tokenising: the narrow set used for word counts
 # and translation pairs, and the wide set used by corpus cleaning.
