@@ -25,7 +25,18 @@ TOTAL_LABEL = "TotalCount"
 
 _FIELDS = ("id", "created_at", "text", "lang", "user", "retweeted_status", "delete")
 _CORRUPT = "_corrupt_record"
-POST_SCHEMA = ", ".join(f"`{f}` variant" for f in _FIELDS) + f", `{_CORRUPT}` string"
+# The top-level JSON field each post column is read from.
+_SOURCE_FIELD = {"post_id": "id", "created_at": "created_at", "user_id": "user",
+                 "screen_name": "user", "lang": "lang", "text": "text",
+                 "is_repost": "retweeted_status", "repost_of": "retweeted_status"}
+
+
+def post_schema(fields=_FIELDS) -> str:
+    """A ``from_json`` schema of VARIANT fields plus the corrupt-record column."""
+    return ", ".join(f"`{f}` variant" for f in fields) + f", `{_CORRUPT}` string"
+
+
+POST_SCHEMA = post_schema()
 _JSON_OPTIONS = {
     "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
@@ -42,16 +53,20 @@ def _typed(v: Column, path: str, kind: str, sql_type: str) -> Column:
     return F.when(F.schema_of_variant(node) == kind, F.try_variant_get(v, path, sql_type))
 
 
-def parse_raw(raw: Column | str) -> Column:
+def parse_raw(raw: Column | str, wanted=None) -> Column:
     """A struct ``(kind, j)`` for a raw line.
 
     ``kind`` is ``blank`` (empty or whitespace only), ``malformed`` (not valid
     JSON, or not an object), ``notice`` (an object with a top-level
-    ``delete`` key) or ``post``.  ``j`` holds the parsed fields.
+    ``delete`` key) or ``post``.  ``j`` holds the parsed fields; with
+    ``wanted`` (post column names) only the fields those columns need are
+    built, since making VARIANT values costs more than skipping text.
     """
     raw = F.col(raw) if isinstance(raw, str) else raw
     stripped = strip_whitespace(raw)
-    j = F.from_json(stripped, POST_SCHEMA, _JSON_OPTIONS)
+    fields = _FIELDS if wanted is None else tuple(
+        dict.fromkeys([*(_SOURCE_FIELD[w] for w in wanted), "delete"]))
+    j = F.from_json(stripped, post_schema(fields), _JSON_OPTIONS)
     kind = (F.when(is_blank(raw), "blank")
             .when(j[_CORRUPT].isNotNull() | ~stripped.endswith("}"), "malformed")
             .when(j["delete"].isNotNull(), "notice")
@@ -59,21 +74,29 @@ def parse_raw(raw: Column | str) -> Column:
     return F.struct(kind.alias("kind"), j.alias("j"))
 
 
-def post_columns(parsed: Column) -> list[Column]:
-    """Typed post columns from the struct made by :func:`parse_raw`."""
+POST_FIELDS = ("post_id", "created_at", "user_id", "screen_name", "lang", "text", "is_repost",
+               "repost_of")
+
+
+def post_columns(parsed: Column, wanted=POST_FIELDS) -> list[Column]:
+    """Typed post columns, in ``wanted`` order, from the struct of :func:`parse_raw`."""
     j = parsed["j"]
-    created_text = _typed(j["created_at"], "$", "STRING", "string")
-    return [
-        _typed(j["id"], "$", "BIGINT", "bigint").alias("post_id"),
-        F.try_to_timestamp(F.substring(created_text, 5, 1 << 20),
-                           F.lit(CREATED_AT_FORMAT)).alias("created_at"),
-        _typed(j["user"], "$.id", "BIGINT", "bigint").alias("user_id"),
-        _typed(j["user"], "$.screen_name", "STRING", "string").alias("screen_name"),
-        _typed(j["lang"], "$", "STRING", "string").alias("lang"),
-        _typed(j["text"], "$", "STRING", "string").alias("text"),
-        j["retweeted_status"].isNotNull().alias("is_repost"),
-        _typed(j["retweeted_status"], "$.id", "BIGINT", "bigint").alias("repost_of"),
-    ]
+
+    def created_at() -> Column:
+        text = _typed(j["created_at"], "$", "STRING", "string")
+        return F.try_to_timestamp(F.substring(text, 5, 1 << 20), F.lit(CREATED_AT_FORMAT))
+
+    make = {
+        "post_id": lambda: _typed(j["id"], "$", "BIGINT", "bigint"),
+        "created_at": created_at,
+        "user_id": lambda: _typed(j["user"], "$.id", "BIGINT", "bigint"),
+        "screen_name": lambda: _typed(j["user"], "$.screen_name", "STRING", "string"),
+        "lang": lambda: _typed(j["lang"], "$", "STRING", "string"),
+        "text": lambda: _typed(j["text"], "$", "STRING", "string"),
+        "is_repost": lambda: j["retweeted_status"].isNotNull(),
+        "repost_of": lambda: _typed(j["retweeted_status"], "$.id", "BIGINT", "bigint"),
+    }
+    return [make[name]().alias(name) for name in wanted]
 
 
 def post_tokens(text: Column | str) -> Column:

@@ -31,19 +31,19 @@ WHITESPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# The same set as a Java regular-expression character class body.
-_WS_CLASS = (
-    r"\t\n\x0B\f\r\x1C-\x1F\x85 \xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
-)
+# The same set in Java regular expressions: with UNICODE_CHARACTER_CLASS
+# ``\s`` is the Unicode White_Space property (U+0009..U+000D, U+0020, U+0085,
+# U+00A0, U+1680, U+2000..U+200A, U+2028, U+2029, U+202F, U+205F, U+3000);
+# U+001C..U+001F are added.  This form runs about twice as fast as listing
+# the characters.
+_WS_CLASS = r"\s\x1C-\x1F"
 
 # A maximal run of non-whitespace characters.
-UNICODE_TOKEN = "[^" + _WS_CLASS + "]+"
+UNICODE_TOKEN = "(?U)[^" + _WS_CLASS + "]+"
 # Any character that is not whitespace (used to detect blank text).
-NON_WHITESPACE = "[^" + _WS_CLASS + "]"
+NON_WHITESPACE = "(?U)[^" + _WS_CLASS + "]"
 # A maximal run of characters other than space, tab, LF, CR and FF.
 ASCII_TOKEN = "[^ \\t\\n\\r\\f]+"
-# The first character of each ASCII token.
-ASCII_TOKEN_START = "(?<![^ \\t\\n\\r\\f])[^ \\t\\n\\r\\f]"
 
 # Punctuation blanked before tokenising: the narrow set used for word counts
 # and translation pairs, and the wide set used by corpus cleaning.
@@ -60,11 +60,6 @@ def ascii_tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(_col(text), F.lit(ASCII_TOKEN), 0)
 
 
-def ascii_token_initials(text: Column | str) -> Column:
-    """The first code point of every ASCII token, in order, not lower-cased."""
-    return F.regexp_extract_all(_col(text), F.lit(ASCII_TOKEN_START), 0)
-
-
 def unicode_tokens(text: Column | str) -> Column:
     """Tokens split at runs of Unicode whitespace; never empty."""
     return F.regexp_extract_all(_col(text), F.lit(UNICODE_TOKEN), 0)

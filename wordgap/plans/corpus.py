@@ -14,8 +14,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordgap.functions.text import (NARROW_PUNCTUATION, WIDE_PUNCTUATION, ascii_token_initials,
-                                    clean_tokens)
+from wordgap.functions.text import (NARROW_PUNCTUATION, WIDE_PUNCTUATION, ascii_tokens,
+                                    clean_tokens, first_letter)
 from wordgap.operators.numbering import dense_index
 from wordgap.operators.relational import top_k_per_group
 from wordgap.operators.sketches import frequent_items
@@ -30,7 +30,7 @@ LANGUAGES = ("en", "sv")
 
 
 def corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, BITEXT_LINES)
+    return read_table(spark, tables_dir, BITEXT_LINES, spread=True)
 
 
 # ---------------------------------------------------------------- letters
@@ -38,8 +38,8 @@ def corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def count_first_letters(lines: DataFrame, text: str = "line", by: list[str] | None = None) -> DataFrame:
     """Tokens (split at space, tab, LF, CR, FF) counted by lower-cased first code point."""
     by = list(by or [])
-    initials = lines.select(*by, F.explode(ascii_token_initials(text)).alias("_initial"))
-    return (initials.groupBy(*by, F.lower("_initial").alias("letter"))
+    tokens = lines.select(*by, F.explode(ascii_tokens(text)).alias("_token"))
+    return (tokens.groupBy(*by, first_letter("_token").alias("letter"))
             .agg(F.count(F.lit(1)).alias("n")))
 
 

@@ -15,8 +15,8 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordgap.functions.posts import (KEYWORDS, TOTAL_LABEL, keyword_tokens, parse_raw, post_columns,
-                                     post_tokens, utc_day, utc_hour)
+from wordgap.functions.posts import (KEYWORDS, POST_FIELDS, TOTAL_LABEL, keyword_tokens, parse_raw,
+                                     post_columns, post_tokens, utc_day, utc_hour)
 from wordgap.functions.text import is_blank, space_pieces
 from wordgap.operators.relational import top_k
 from wordgap.session import job_dir
@@ -33,32 +33,53 @@ POST_COLUMNS = ["source_file", "line_no", "received_at", "post_id", "created_at"
 
 
 def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, TWEET_LINES)
+    return read_table(spark, tables_dir, TWEET_LINES, spread=True)
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Lines with ``kind`` and parsed post columns (null unless kind is post)."""
-    parsed = lines.select(*LINE_KEY, "raw", parse_raw("raw").alias("_p"))
-    return parsed.select(*LINE_KEY, "raw", F.col("_p.kind").alias("kind"), *post_columns(F.col("_p")))
+def classify_lines(lines: DataFrame, wanted=POST_FIELDS) -> DataFrame:
+    """Lines with ``kind`` and the ``wanted`` post columns (null unless kind is post).
+
+    The line is parsed once.  The parsed columns come out of a one-row
+    ``inline`` generator, which Catalyst cannot push filters through, so a
+    later filter on ``kind`` does not repeat the JSON parse below itself.
+    """
+    parsed = lines.select(*LINE_KEY, "raw", parse_raw("raw", wanted).alias("_p"))
+    p = F.col("_p")
+    fields = F.struct(p["kind"].alias("kind"), *post_columns(p, wanted))
+    return parsed.select(*LINE_KEY, "raw", F.inline(F.array(fields)))
 
 
-def parse_posts(lines: DataFrame) -> DataFrame:
+def parse_posts(lines: DataFrame, wanted=POST_FIELDS) -> DataFrame:
     """Typed rows for every line that is a JSON object without a delete key."""
-    return classify_lines(lines).where(F.col("kind") == "post").select(*POST_COLUMNS)
+    return classify_lines(lines, wanted).where(F.col("kind") == "post") \
+        .select(*LINE_KEY, *wanted)
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Lines that are not posts: ``blank``, ``malformed`` or ``notice``, raw unchanged."""
-    return (classify_lines(lines).where(F.col("kind") != "post")
+    return (classify_lines(lines, ()).where(F.col("kind") != "post")
             .select("source_file", "line_no", F.col("kind").alias("reason"), "raw"))
 
 
 def parse_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse the raw lines; write a posts table and a quarantine table."""
+    """Parse the raw lines once; write a posts table and a quarantine table.
+
+    Both tables come out of a single scan and parse: the classified lines are
+    written once, partitioned by ``kind``, so ``kind=post`` is the posts
+    table and the other partitions are the quarantine (reasons blank,
+    malformed and notice).
+    """
     run = job_dir(spark, "parse_tweets")
-    lines = raw_lines(spark, tables_dir)
-    materialize(spark, quarantine_lines(lines), "parse_tweets", "quarantine", run_dir=run)
-    return materialize(spark, parse_posts(lines), "parse_tweets", "posts", run_dir=run)
+    classified = classify_lines(raw_lines(spark, tables_dir)).select(
+        *POST_COLUMNS, F.when(F.col("kind") != "post", F.col("raw")).alias("raw"), "kind")
+    classified.write.mode("error").partitionBy("kind").parquet(f"{run}/lines")
+    return spark.read.parquet(f"{run}/lines").where(F.col("kind") == "post").select(*POST_COLUMNS)
+
+
+def parsed_quarantine(spark: SparkSession, posts_run: str) -> DataFrame:
+    """The quarantine written by :func:`parse_tweets` into ``posts_run``."""
+    return (spark.read.parquet(f"{posts_run}/lines").where(F.col("kind") != "post")
+            .select("source_file", "line_no", F.col("kind").alias("reason"), "raw"))
 
 
 def bad_tweet_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,12 +121,13 @@ def load_raw_tweets(spark: SparkSession, tables_dir: str, table: str = "json_tab
 
 # ---------------------------------------------------------------- originals
 
-def original_posts(lines: DataFrame) -> DataFrame:
+def original_posts(lines: DataFrame, extra=()) -> DataFrame:
     """Original posts (no repost key) with string text, plus their tokens.
 
     Lines that are blank, malformed, notices or lack text are skipped.
+    ``extra`` names further post columns to keep.
     """
-    posts = parse_posts(lines)
+    posts = parse_posts(lines, ("text", "is_repost", *extra))
     return (posts.where(~F.col("is_repost") & F.col("text").isNotNull())
             .withColumn("tokens", post_tokens("text")))
 
@@ -134,7 +156,7 @@ def strict_keyword_counts(lines: DataFrame, keywords=KEYWORDS) -> DataFrame:
     Non-blank lines must be JSON objects, and every object without a repost
     key (delete notices included) must have string text.
     """
-    c = classify_lines(lines)
+    c = classify_lines(lines, ("text", "is_repost"))
     bad = _bad_original(F.col("kind"), F.coalesce(F.col("is_repost"), F.lit(False)), F.col("text"))
     checked = c.where(F.col("kind") != "blank").select(
         F.when(bad, F.raise_error(F.concat(F.lit("unreadable post line: "), F.col("source_file"),
@@ -155,7 +177,7 @@ def tweet_keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def skipped_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines the lenient count skips, with the reason."""
-    c = classify_lines(lines)
+    c = classify_lines(lines, ("text", "is_repost"))
     reason = (F.when(F.col("kind") == "malformed", "malformed")
               .when(F.col("kind") == "notice", "notice")
               .when(~F.col("is_repost") & F.col("text").isNull(), "no_text"))
@@ -176,7 +198,7 @@ def tweet_keyword_counts_lenient(spark: SparkSession, tables_dir: str) -> DataFr
 
 def unique_tweet_keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lenient counts after reducing lines with the same integer id to the earliest."""
-    posts = parse_posts(raw_lines(spark, tables_dir))
+    posts = parse_posts(raw_lines(spark, tables_dir), ("post_id", "text", "is_repost"))
     unique = earliest_copy(posts, "post_id")
     originals = unique.where(~F.col("is_repost") & F.col("text").isNotNull()) \
         .withColumn("tokens", post_tokens("text"))
@@ -245,13 +267,15 @@ def tweet_top_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
 
 
 def keyword_counts_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    originals = original_posts(raw_lines(spark, tables_dir)).where(F.col("created_at").isNotNull())
+    originals = original_posts(raw_lines(spark, tables_dir), ("created_at",)) \
+        .where(F.col("created_at").isNotNull())
     dated = originals.withColumn("day", utc_day("created_at"))
     return count_keywords(dated, by=["day"]).select("day", "word", "n")
 
 
 def keyword_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    originals = original_posts(raw_lines(spark, tables_dir)).where(F.col("user_id").isNotNull())
+    originals = original_posts(raw_lines(spark, tables_dir), ("user_id",)) \
+        .where(F.col("user_id").isNotNull())
     return originals.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_posts"),
         F.sum(F.size(keyword_tokens("tokens"))).cast("long").alias("n_keywords"))
@@ -264,14 +288,16 @@ def keyword_post_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def post_volume_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    posts = parse_posts(raw_lines(spark, tables_dir)).where(F.col("created_at").isNotNull())
+    posts = parse_posts(raw_lines(spark, tables_dir), ("created_at", "is_repost")) \
+        .where(F.col("created_at").isNotNull())
     return posts.groupBy(utc_hour("created_at").alias("hour")).agg(
         F.count_if(~F.col("is_repost")).alias("n_originals"),
         F.count_if(F.col("is_repost")).alias("n_reposts"))
 
 
 def arrival_lag_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    posts = parse_posts(raw_lines(spark, tables_dir)).where(F.col("created_at").isNotNull())
+    posts = parse_posts(raw_lines(spark, tables_dir), ("created_at",)) \
+        .where(F.col("created_at").isNotNull())
     lag = F.unix_seconds("received_at") - F.unix_seconds("created_at")
     return posts.select(utc_day("created_at").alias("day"), lag.alias("lag_s")).groupBy("day").agg(
         F.count(F.lit(1)).alias("n"),

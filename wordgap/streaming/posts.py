@@ -67,7 +67,7 @@ def start_hourly_keyword_counts(lines: DataFrame, sink: str, checkpoint: str,
     No watermark: every hour's state is kept, so lines landing days late
     still count.  The state is one row per (hour, word) with a count.
     """
-    originals = original_posts(lines).where(F.col("created_at").isNotNull()) \
+    originals = original_posts(lines, ("created_at",)).where(F.col("created_at").isNotNull()) \
         .withColumn("window_start", utc_hour("created_at"))
     counts = count_keywords(originals, by=["window_start"])
     writer = (counts.writeStream.outputMode("update").foreachBatch(batch_writer(sink))
@@ -89,7 +89,7 @@ def start_watermarked_keyword_counts(lines: DataFrame, sink: str, checkpoint: st
     it closes, to a Parquet table (exactly-once file sink).  State stays
     bounded by the open hours.
     """
-    originals = original_posts(lines).where(F.col("created_at").isNotNull()) \
+    originals = original_posts(lines, ("created_at",)).where(F.col("created_at").isNotNull()) \
         .withWatermark("created_at", lateness)
     counts = count_keywords(originals.withColumn("hour", F.window("created_at", "1 hour")),
                             by=["hour"])
