@@ -17,6 +17,17 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def evaluate_once(df: DataFrame, keep: list[str], computed: list[Column]) -> DataFrame:
+    """Select ``keep`` plus ``computed`` (aliased) columns, each evaluated once.
+
+    Catalyst pushes a filter on a computed column below the projection that
+    computes it, repeating an expensive expression (a JSON parse, a
+    tokeniser) in both places.  Here the computed columns leave through a
+    one-row ``inline`` generator, which filters cannot pass.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*computed))))
+
+
 def rows_at_extreme(df: DataFrame, value: Column, how: str = "max",
                     where: Column | None = None) -> DataFrame:
     """Rows whose ``value`` equals its global max or min, keeping all ties.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wordgap.functions.posts import (KEYWORDS, POST_FIELDS, TOTAL_LABEL, keyword_tokens, parse_raw,
                                      post_columns, post_tokens, utc_day, utc_hour)
 from wordgap.functions.text import is_blank, space_pieces
-from wordgap.operators.relational import top_k
+from wordgap.operators.relational import evaluate_once, top_k
 from wordgap.session import job_dir
 from wordgap.sources.catalog import replace_table
 from wordgap.sources.files import write_key_counts
@@ -45,8 +45,8 @@ def classify_lines(lines: DataFrame, wanted=POST_FIELDS) -> DataFrame:
     """
     parsed = lines.select(*LINE_KEY, "raw", parse_raw("raw", wanted).alias("_p"))
     p = F.col("_p")
-    fields = F.struct(p["kind"].alias("kind"), *post_columns(p, wanted))
-    return parsed.select(*LINE_KEY, "raw", F.inline(F.array(fields)))
+    return evaluate_once(parsed, [*LINE_KEY, "raw"],
+                         [p["kind"].alias("kind"), *post_columns(p, wanted)])
 
 
 def parse_posts(lines: DataFrame, wanted=POST_FIELDS) -> DataFrame:
