@@ -45,3 +45,17 @@ def test_numbered_lines_follow_file_order_across_splits(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_landing_lines_number_each_file(spark, tmp_path):
+    from wordgap.plans.posts import parse_posts
+    from wordgap.sources.files import read_landing_lines
+    # Made-up landing files: two posts, a blank line and a cut-off line.
+    (tmp_path / "feed-000.jsonl").write_text('{"id":1,"text":"han"}\n\n{"id":2,"text":"hon"}\n')
+    (tmp_path / "feed-001.jsonl").write_text('{"id":3,"text":"cut\n{"id":4,"text":"den"}\n')
+    lines = read_landing_lines(spark, str(tmp_path))
+    got = sorted((r.source_file.rsplit("/", 1)[-1], r.line_no) for r in lines.collect())
+    assert got == [("feed-000.jsonl", 0), ("feed-000.jsonl", 1), ("feed-000.jsonl", 2),
+                   ("feed-001.jsonl", 0), ("feed-001.jsonl", 1)]
+    ids = sorted(r.post_id for r in parse_posts(lines, ("post_id",)).collect())
+    assert ids == [1, 2, 4]

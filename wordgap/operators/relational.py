@@ -48,15 +48,15 @@ def rows_at_group_extreme(df: DataFrame, group: list[str], value: Column,
     """Rows whose ``value`` equals the max or min of their group, ties kept.
 
     The per-group extreme is a hash aggregate (partial on the map side, so a
-    group holding most rows costs no more than any other), joined back on
-    (group, value).  Groups whose values are all null give no rows.
+    group holding most rows costs no more than any other), joined back as an
+    equi-join on (group, value): a hot group's rows spread over the join by
+    their values, and only the matching ones meet.  Groups whose values are
+    all null give no rows.
     """
     agg = F.max if how == "max" else F.min
-    extremes = df.groupBy(*group).agg(agg(value).alias("_wg_extreme"))
-    return (df.withColumn("_wg_value", value)
-            .join(extremes, [*group], "inner")
-            .where(F.col("_wg_value") == F.col("_wg_extreme"))
-            .drop("_wg_value", "_wg_extreme"))
+    extremes = df.groupBy(*group).agg(agg(value).alias("_wg_value"))
+    return df.withColumn("_wg_value", value).join(extremes, [*group, "_wg_value"], "inner") \
+        .drop("_wg_value")
 
 
 def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str | None = None) -> DataFrame:

@@ -89,14 +89,17 @@ def bad_tweet_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def earliest_copy(df: DataFrame, key: str) -> DataFrame:
     """Keep one row per non-null ``key``: earliest received, then file, then line.
 
-    Rows with a null key are all kept.  The ``row_number() = 1`` filter is
-    planned with a partial group limit before the shuffle.
+    Rows with a null key are all kept: each gets a group of its own from a
+    unique row id, so one window over one scan handles both kinds.  The
+    ``row_number() = 1`` filter is planned with a partial group limit before
+    the shuffle, so a post delivered many times is reduced on the map side.
     """
     order = [F.col("received_at").asc(), F.col("source_file").asc(), F.col("line_no").asc()]
-    keyed = df.where(F.col(key).isNotNull())
-    first = (keyed.withColumn("_rn", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
-             .where("_rn = 1").drop("_rn"))
-    return first.unionByName(df.where(F.col(key).isNull()))
+    own = F.when(F.col(key).isNull(), F.monotonically_increasing_id())
+    tagged = df.withColumn("_own", own)
+    w = Window.partitionBy(key, "_own").orderBy(*order)
+    return (tagged.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
+            .drop("_rn", "_own"))
 
 
 def dedupe_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
