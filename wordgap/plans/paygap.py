@@ -96,11 +96,23 @@ def negative_gap_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gap_reports(spark, tables_dir).agg(_share(F.col(MEAN) < 0).alias("percentage"))
 
 
+BONUS_METRICS = (("mean_bonus", "diff_mean_bonus_percent"), ("median_bonus", "diff_median_bonus_percent"))
+
+
 def pay_gap_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All summary figures of both metrics from one scan and one aggregate."""
-    df = gap_reports(spark, tables_dir)
+    """All summary figures of the hourly gaps from one scan and one aggregate."""
+    return summarize_gaps(gap_reports(spark, tables_dir), METRICS)
+
+
+def bonus_gap_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same summary for the mean and median bonus gaps."""
+    return summarize_gaps(gap_reports(spark, tables_dir), BONUS_METRICS)
+
+
+def summarize_gaps(df: DataFrame, metrics) -> DataFrame:
+    """Per metric: row and null counts, magnitude extremes, total, average, negative share."""
     aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for metric, col in METRICS:
+    for metric, col in metrics:
         m = F.col(col)
         aggs += [
             F.count_if(m.isNull()).alias(f"{metric}_n_null"),
@@ -112,7 +124,7 @@ def pay_gap_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         ]
     wide = df.agg(*aggs)
     rows = []
-    for metric, _ in METRICS:
+    for metric, _ in metrics:
         n = F.col("n_rows")
         rows.append(wide.select(
             F.lit(metric).alias("metric"), n.alias("n_rows"),
@@ -123,7 +135,10 @@ def pay_gap_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.col(f"{metric}_abs_total").alias("abs_total"),
             F.try_divide(F.col(f"{metric}_abs_total"), n.cast("double")).alias("overall_average"),
             F.try_divide(F.col(f"{metric}_negative") * F.lit(100.0), n).alias("negative_percentage")))
-    return rows[0].unionByName(rows[1])
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out
 
 
 # ---------------------------------------------------------------- sectors
@@ -309,3 +324,22 @@ def gap_reports_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame
     path = f"{job_dir(spark, 'gap_reports_csv_roundtrip')}/csv"
     write_csv(df, path)
     return read_csv(spark, path, schema=df.schema)
+
+
+QUARTILES = ("lower", "lower_middle", "upper_middle", "top")
+
+
+def quartile_shares_by_sector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per section, the average share of women in each pay quartile of current returns.
+
+    Averages ignore returns without the figure; ``n_returns`` counts every
+    current return assigned to the section.
+    """
+    sectors = sections(spark, tables_dir)
+    current = current_returns(gap_reports(spark, tables_dir))
+    assigned = sector_of_returns(current, sectors)
+    shares = assigned.groupBy("sector_id").agg(
+        F.count(F.lit(1)).alias("n_returns"),
+        *[F.avg(f"female_{q}_quartile").alias(f"female_{q}") for q in QUARTILES])
+    return _named(shares, sectors).select(
+        "sector_id", "sector", "n_returns", *[f"female_{q}" for q in QUARTILES])

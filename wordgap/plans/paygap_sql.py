@@ -53,6 +53,9 @@ FROM gap_reports"""
 PAY_GAP_SUMMARY_SQL = (_summary("mean", "diff_mean_hourly_percent") + "\nUNION ALL"
                        + _summary("median", "diff_median_hourly_percent"))
 
+BONUS_GAP_SUMMARY_SQL = (_summary("mean_bonus", "diff_mean_bonus_percent") + "\nUNION ALL"
+                         + _summary("median_bonus", "diff_median_bonus_percent"))
+
 _CODED = f"""
 coded AS (
   SELECT *,
@@ -169,7 +172,12 @@ FROM gap_reports
 
 GAP_REPORTS_CSV_ROUNDTRIP_SQL = f"SELECT {_COLUMNS} FROM gap_reports"
 
-APPROX_SECTOR_GAP_MEDIAN_COUNTS_SQL = _with_sectors() + """
-SELECT sector_id, count(*)::BIGINT AS n FROM assigned
-WHERE diff_mean_hourly_percent IS NOT NULL GROUP BY 1
+QUARTILE_SHARES_BY_SECTOR_SQL = "WITH " + _CURRENT + ", " + _CODED.replace("{source}", "current") + """
+SELECT a.sector_id, s.sector, count(*)::BIGINT AS n_returns,
+       avg(female_lower_quartile) AS female_lower,
+       avg(female_lower_middle_quartile) AS female_lower_middle,
+       avg(female_upper_middle_quartile) AS female_upper_middle,
+       avg(female_top_quartile) AS female_top
+FROM assigned a JOIN sic_sections s ON a.sector_id = s.sector_id
+GROUP BY 1, 2
 """
