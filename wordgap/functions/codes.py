@@ -33,10 +33,12 @@ def _stripped(c: Column) -> Column:
 
 
 def code_is_integer(code: Column | str) -> Column:
+    """True when the code, outer whitespace removed, is an optional sign and ASCII digits."""
     return _stripped(_c(code)).rlike(_INTEGER)
 
 
 def code_is_dormant(code: Column | str) -> Column:
+    """True for the dormant-company code 1, however it is written."""
     return _stripped(_c(code)).rlike(_DORMANT)
 
 

@@ -30,6 +30,7 @@ LANGUAGES = ("en", "sv")
 
 
 def corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus line table (spread over the cores when it is one split)."""
     return read_table(spark, tables_dir, BITEXT_LINES, spread=True)
 
 
@@ -53,6 +54,7 @@ def first_letter_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_letter_counts_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First-letter token counts per language."""
     return count_first_letters(corpus_lines(spark, tables_dir), by=["lang"]) \
         .select("lang", "letter", "n")
 
@@ -70,6 +72,7 @@ def count_lines_per_language(lines: DataFrame, languages=LANGUAGES) -> DataFrame
 
 
 def corpus_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per language, blank and markup lines included."""
     return count_lines_per_language(corpus_lines(spark, tables_dir))
 
 
@@ -102,11 +105,13 @@ def corpus_words(lines: DataFrame, punctuation: str = NARROW_PUNCTUATION) -> Dat
 
 
 def count_words(lines: DataFrame, punctuation: str = NARROW_PUNCTUATION) -> DataFrame:
+    """Occurrences of each cleaned word per language."""
     return corpus_words(lines, punctuation).groupBy("lang", "word") \
         .agg(F.count(F.lit(1)).alias("n"))
 
 
 def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of every cleaned (narrow set) word per corpus language."""
     return count_words(corpus_lines(spark, tables_dir))
 
 
@@ -118,6 +123,7 @@ def top_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
 
 
 def sentence_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per (language, cleaned token count)."""
     lines = corpus_lines(spark, tables_dir)
     sized = lines.select("lang", F.size(clean_tokens("line")).cast("int").alias("n_tokens"))
     return sized.groupBy("lang", "n_tokens").agg(F.count(F.lit(1)).alias("n_lines"))
@@ -132,6 +138,7 @@ def number_corpus_lines(lines: DataFrame, payload: list[str] | None = None) -> D
 
 
 def number_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense zero-based line number per language in (path, pos) order."""
     return number_corpus_lines(corpus_lines(spark, tables_dir)).select("lang", "path", "pos", "line_no")
 
 

@@ -18,6 +18,7 @@ ASCII_TOKEN = r"[^ \t\n\r\f]+"
 
 
 def literal(s: str) -> str:
+    """A SQL string literal."""
     return "'" + s.replace("'", "''") + "'"
 
 
@@ -25,26 +26,32 @@ WS_LITERAL = literal(WHITESPACE)
 
 
 def tokens(expr: str) -> str:
+    """Maximal runs of non-whitespace characters of a text expression."""
     return f"regexp_extract_all({expr}, {literal(TOKEN)})"
 
 
 def clean(expr: str, punctuation: str = NARROW_PUNCTUATION) -> str:
+    """Cleaned tokens: punctuation blanked, lower-cased, markup lines empty."""
     spaces = " " * len(punctuation)
     cleaned = tokens(f"lower(translate({expr}, {literal(punctuation)}, {literal(spaces)}))")
     return f"(CASE WHEN contains({expr}, '<') THEN []::VARCHAR[] ELSE {cleaned} END)"
 
 
 def clean_wide(expr: str) -> str:
+    """Cleaned tokens with the wide punctuation set."""
     return clean(expr, WIDE_PUNCTUATION)
 
 
 def blank(expr: str) -> str:
+    """True for empty or whitespace-only text."""
     return f"(NOT regexp_matches({expr}, {literal(NON_WS)}))"
 
 
 def strip(expr: str) -> str:
+    """Text without outer whitespace."""
     return f"trim({expr}, {WS_LITERAL})"
 
 
 def file_name(expr: str) -> str:
+    """Text after the last slash of a path."""
     return f"regexp_extract({expr}, '[^/]*$')"

@@ -39,10 +39,12 @@ RETURN_KEY = ["employer_id", "due_date"]
 
 
 def gap_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pay-gap returns table."""
     return read_table(spark, tables_dir, GAP_REPORTS)
 
 
 def sections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The industry-section table of inclusive division ranges."""
     return read_table(spark, tables_dir, SIC_SECTIONS)
 
 
@@ -60,14 +62,17 @@ def _extreme_rows(df: DataFrame, how: str, nonzero: bool) -> DataFrame:
 
 
 def largest_gap_employers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns with the largest absolute mean and median gaps, all ties kept."""
     return _extreme_rows(gap_reports(spark, tables_dir), "max", nonzero=False)
 
 
 def smallest_gap_employers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns with the smallest absolute gaps, zero included, all ties kept."""
     return _extreme_rows(gap_reports(spark, tables_dir), "min", nonzero=False)
 
 
 def smallest_nonzero_gap_employers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns with the smallest non-zero absolute gaps, all ties kept."""
     return _extreme_rows(gap_reports(spark, tables_dir), "min", nonzero=True)
 
 
@@ -93,6 +98,7 @@ def overall_mean_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def negative_gap_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percentage of all returns whose mean gap is negative (favours women)."""
     return gap_reports(spark, tables_dir).agg(_share(F.col(MEAN) < 0).alias("percentage"))
 
 
@@ -177,11 +183,13 @@ def sector_of_returns(df: DataFrame, sectors: DataFrame, how: str = "inner") ->
 
 
 def assign_sectors(df: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Returns with the division and section of their first industry code."""
     return sector_of_returns(df, sectors).select(
         "employer_id", "employer_name", "date_submitted", MEAN, "division", "sector_id")
 
 
 def assign_sector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each return with its industry section; returns without one drop."""
     return assign_sectors(gap_reports(spark, tables_dir), sections(spark, tables_dir))
 
 
@@ -198,6 +206,7 @@ def _named(totals: DataFrame, sectors: DataFrame) -> DataFrame:
 
 
 def sector_totals(assigned: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Per section: summed absolute mean gap and named returns, with the section name."""
     totals = assigned.groupBy("sector_id").agg(
         F.sum(F.abs(F.col(MEAN))).alias("total_abs_gap"),
         F.count("employer_name").alias("n_companies"))
@@ -205,6 +214,7 @@ def sector_totals(assigned: DataFrame, sectors: DataFrame) -> DataFrame:
 
 
 def sector_gap_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summed absolute mean gap of each section, with its name."""
     sectors = sections(spark, tables_dir)
     assigned = assign_sectors(gap_reports(spark, tables_dir), sectors)
     return sector_totals(assigned, sectors).select("sector_id", "sector", "total_abs_gap")
@@ -220,12 +230,14 @@ def sector_gap_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def largest_gap_per_sector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Within each section, the returns with the largest absolute mean gap."""
     assigned = assign_sector(spark, tables_dir).where(F.col(MEAN).isNotNull())
     top = rows_at_group_extreme(assigned, ["sector_id"], F.abs(F.col(MEAN)), "max")
     return top.select("sector_id", "employer_id", "employer_name", F.col(MEAN).alias("gap"))
 
 
 def negative_gap_share_by_sector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per section, the percentage of returns with a negative mean gap."""
     assigned = assign_sector(spark, tables_dir)
     return assigned.groupBy("sector_id").agg(
         F.count(F.lit(1)).alias("n_rows"), _share(F.col(MEAN) < 0).alias("percentage"))
@@ -280,6 +292,7 @@ def reporting_year(due_date: Column | str) -> Column:
 
 
 def sector_gap_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reporting year and section: named returns, total and mean absolute gap."""
     sectors = sections(spark, tables_dir)
     current = current_returns(gap_reports(spark, tables_dir))
     assigned = sector_of_returns(current, sectors).withColumn("year", reporting_year("due_date"))

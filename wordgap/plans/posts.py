@@ -33,6 +33,7 @@ POST_COLUMNS = ["source_file", "line_no", "received_at", "post_id", "created_at"
 
 
 def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw post lines (spread over the cores when they are one split)."""
     return read_table(spark, tables_dir, TWEET_LINES, spread=True)
 
 
@@ -83,6 +84,7 @@ def parsed_quarantine(spark: SparkSession, posts_run: str) -> DataFrame:
 
 
 def bad_tweet_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines that are not posts, with the reason."""
     return quarantine_lines(raw_lines(spark, tables_dir))
 
 
@@ -109,6 +111,7 @@ def dedupe_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_line_counts_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file: arrival time, lines and blank lines."""
     lines = raw_lines(spark, tables_dir)
     return lines.groupBy("source_file").agg(
         F.min("received_at").alias("received_at"),
@@ -262,6 +265,7 @@ def space_split_keyword_counts(lines: DataFrame, lookup: DataFrame) -> DataFrame
 # ---------------------------------------------------------------- summaries
 
 def tweet_top_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k most frequent tokens of original posts, ranked."""
     originals = original_posts(raw_lines(spark, tables_dir))
     counts = originals.select(F.explode("tokens").alias("word")).groupBy("word") \
         .agg(F.count(F.lit(1)).alias("n"))
@@ -270,6 +274,7 @@ def tweet_top_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
 
 
 def keyword_counts_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyword occurrences and original posts per UTC day of posting."""
     originals = original_posts(raw_lines(spark, tables_dir), ("created_at",)) \
         .where(F.col("created_at").isNotNull())
     dated = originals.withColumn("day", utc_day("created_at"))
@@ -277,6 +282,7 @@ def keyword_counts_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyword_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account: original posts and keyword occurrences in them."""
     originals = original_posts(raw_lines(spark, tables_dir), ("user_id",)) \
         .where(F.col("user_id").isNotNull())
     return originals.groupBy("user_id").agg(
@@ -285,12 +291,14 @@ def keyword_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyword_post_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per keyword, the original posts holding it at least once."""
     originals = original_posts(raw_lines(spark, tables_dir))
     present = originals.select(F.explode(F.array_distinct(keyword_tokens("tokens"))).alias("word"))
     return present.groupBy("word").agg(F.count(F.lit(1)).alias("n_posts"))
 
 
 def post_volume_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Originals and reposts per UTC hour of posting."""
     posts = parse_posts(raw_lines(spark, tables_dir), ("created_at", "is_repost")) \
         .where(F.col("created_at").isNotNull())
     return posts.groupBy(utc_hour("created_at").alias("hour")).agg(
@@ -299,6 +307,7 @@ def post_volume_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def arrival_lag_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day of posting: lines, lines over an hour late, and the largest lag."""
     posts = parse_posts(raw_lines(spark, tables_dir), ("created_at",)) \
         .where(F.col("created_at").isNotNull())
     lag = F.unix_seconds("received_at") - F.unix_seconds("created_at")

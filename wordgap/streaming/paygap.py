@@ -19,6 +19,7 @@ from wordgap.streaming.sinks import batch_writer, current_values
 
 def start_returns_upsert(returns: DataFrame, sink: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
+    """Start the streaming merge of arriving returns into the current returns."""
     rest = [c for c in returns.columns if c not in RETURN_KEY and c != "date_submitted"]
     best = F.max(F.struct("date_submitted", *rest)).alias("_best")
     current = returns.groupBy(*RETURN_KEY).agg(best)

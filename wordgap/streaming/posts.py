@@ -76,6 +76,7 @@ def start_hourly_keyword_counts(lines: DataFrame, sink: str, checkpoint: str,
 
 
 def hourly_keyword_counts_table(spark: SparkSession, sink: str) -> DataFrame:
+    """The current hourly counts written by start_hourly_keyword_counts."""
     return current_values(spark, sink, HOURLY_SCHEMA, ["window_start", "word"])
 
 
