@@ -59,3 +59,11 @@ def test_landing_lines_number_each_file(spark, tmp_path):
                    ("feed-001.jsonl", 0), ("feed-001.jsonl", 1)]
     ids = sorted(r.post_id for r in parse_posts(lines, ("post_id",)).collect())
     assert ids == [1, 2, 4]
+
+
+def test_attach_by_position_pairs_rows_in_order(spark):
+    from wordgap.operators.numbering import attach_by_position
+    left = spark.createDataFrame([(i, f"l{i}") for i in (5, 1, 3, 9)], "k int, a string").repartition(3)
+    right = spark.createDataFrame([(i, f"r{i}") for i in (20, 10, 30)], "j int, b string").repartition(2)
+    rows = attach_by_position(left, right, ["k"], ["j"]).collect()
+    assert [(r.a, r.b) for r in rows] == [("l1", "r10"), ("l3", "r20"), ("l5", "r30")]

@@ -104,3 +104,12 @@ def test_load_raw_tweets_replaces_contents(spark):
     posts.load_raw_tweets(spark, folder, table="raw_lines_test")
     again = posts.load_raw_tweets(spark, folder, table="raw_lines_test")
     assert again.count() == n and again.columns == ["json"]
+
+
+def test_lenient_quarantine_reasons(spark, make_tables):
+    # Made-up unreadable lines: cut off, a delete notice, an original without text.
+    bad = ['{"id":7,"text":"cut', '{"delete":{"status":{"id":3}}}', '{"id":8}', "  "]
+    folder = _tables(make_tables, POSTS + bad)
+    got = sorted((r.line_no, r.reason) for r in posts.skipped_lines(posts.raw_lines(spark, folder)).collect())
+    n = len(POSTS)
+    assert got == [(n, "malformed"), (n + 1, "notice"), (n + 2, "no_text")]

@@ -57,3 +57,17 @@ def dense_index(df: DataFrame, order: list[Column | str], index_col: str = "row_
     return joined.withColumn(
         index_col, F.col("_wg_start") + F.col(_LOCAL) - F.col("_wg_first")
     ).drop(_PID, _LOCAL, "_wg_first", "_wg_start")
+
+
+def attach_by_position(left: DataFrame, right: DataFrame, left_order: list[Column | str],
+                       right_order: list[Column | str]) -> DataFrame:
+    """Join the i-th row of ``left`` to the i-th row of ``right``.
+
+    Positions come from :func:`dense_index` over a total order on each side,
+    so the pairing never depends on how either input is partitioned; rows
+    beyond the shorter side drop.  The result is in position order, without
+    the index.
+    """
+    a = dense_index(left, left_order, "_wg_position")
+    b = dense_index(right, right_order, "_wg_position")
+    return a.join(b, "_wg_position", "inner").orderBy("_wg_position").drop("_wg_position")

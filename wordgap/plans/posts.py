@@ -182,11 +182,17 @@ def tweet_keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def skipped_lines(lines: DataFrame) -> DataFrame:
-    """Non-blank lines the lenient count skips, with the reason."""
+    """Lines the lenient count cannot read, with the reason.
+
+    ``malformed`` (not a JSON object), ``notice`` (a delete notice) or
+    ``no_text`` (an original whose text is missing or not a string).  Blank
+    lines are skipped too, but they are not unreadable and stay out.
+    """
     c = classify_lines(lines, ("text", "is_repost"))
-    reason = (F.when(F.col("kind") == "malformed", "malformed")
-              .when(F.col("kind") == "notice", "notice")
-              .when(~F.col("is_repost") & F.col("text").isNull(), "no_text"))
+    kind = F.col("kind")
+    reason = (F.when(kind == "malformed", "malformed")
+              .when(kind == "notice", "notice")
+              .when((kind == "post") & ~F.col("is_repost") & F.col("text").isNull(), "no_text"))
     return c.select("source_file", "line_no", "raw", reason.alias("reason")) \
         .where(F.col("reason").isNotNull())
 
