@@ -1,6 +1,6 @@
 """Text rules of the library written as DuckDB SQL fragments.
 
-The reference SQL constants beside each query use these, so that DuckDB
+The DuckDB SQL constants beside each query use these, so that DuckDB
 applies exactly the tokenising and cleaning rules the Spark jobs apply.
 DuckDB's regular expressions are RE2, which spells code points ``\\x{...}``.
 """
