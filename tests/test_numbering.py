@@ -67,3 +67,10 @@ def test_attach_by_position_pairs_rows_in_order(spark):
     right = spark.createDataFrame([(i, f"r{i}") for i in (20, 10, 30)], "j int, b string").repartition(2)
     rows = attach_by_position(left, right, ["k"], ["j"]).collect()
     assert [(r.a, r.b) for r in rows] == [("l1", "r10"), ("l3", "r20"), ("l5", "r30")]
+
+
+def test_dense_index_with_many_small_ranges(spark):
+    df = spark.createDataFrame([(i % 13, i) for i in range(2_000)], "g int, v int").repartition(7)
+    got = dense_index(df, ["g", "v"], "i", rows_per_range=90).collect()
+    assert sorted(r.i for r in got) == list(range(2_000))
+    assert [r.i for r in sorted(got, key=lambda r: (r.g, r.v))] == list(range(2_000))

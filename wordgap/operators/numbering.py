@@ -24,20 +24,30 @@ def _order_cols(order: list[Column | str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
 
 
+ROWS_PER_RANGE = 1_000_000
+
+
 def dense_index(df: DataFrame, order: list[Column | str], index_col: str = "row_index",
                 partition_by: list[str] | None = None,
-                num_partitions: int | None = None) -> DataFrame:
+                num_partitions: int | None = None,
+                rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Add a zero-based, gap-free index following ``order``.
 
     With ``partition_by`` the index restarts at 0 in each group (the groups
-    are ordered first, so each one is contiguous).  Rows equal in every order
-    column get consecutive indexes in either order.  The result does not
-    depend on how the input is split.
+    are ordered first, so each one is contiguous; keep it to few groups, such
+    as languages, since one row per partition and group is broadcast).  Rows
+    equal in every order column get consecutive indexes in either order.  The
+    result does not depend on how the input is split.
+
+    Without ``num_partitions`` the number of ranges follows the input: at
+    most ``rows_per_range`` rows each (a count that Parquet answers from its
+    footers for a plain scan), and never fewer than the shuffle partitions.
     """
     groups = list(partition_by or [])
     keys = _order_cols(groups) + _order_cols(order)
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                              -(-df.count() // rows_per_range))
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
     located = ranged.select(
         "*",
