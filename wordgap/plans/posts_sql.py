@@ -181,3 +181,10 @@ keys AS (
 MERGE_PARTIAL_COUNTS_SQL = f"WITH {_PARTS} SELECT key, n FROM keys WHERE n_bad = 0"
 
 BAD_PARTIAL_COUNT_KEYS_SQL = f"WITH {_PARTS} SELECT key, n_lines, n_bad FROM keys WHERE n_bad > 0"
+
+KEYWORD_COUNTS_HOURLY_SQL = f"""
+WITH {CLASSIFIED},
+hourly AS (SELECT date_trunc('hour', created_at AT TIME ZONE 'UTC') AS window_start, tokens
+           FROM originals WHERE created_at IS NOT NULL)
+{_keyword_counts('hourly', 'window_start')}
+"""
