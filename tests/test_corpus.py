@@ -108,9 +108,12 @@ def test_frequent_items_bound_holds_with_tiny_capacity(spark):
 
 
 def test_approx_distinct_within_five_percent(spark):
-    folder = tables_dir("odd")
-    exact = (corpus.corpus_words(corpus.corpus_lines(spark, folder)).groupBy("lang")
-             .agg(F.countDistinct("word").alias("n")).collect())
-    got = {r.lang: r.approx_words for r in corpus.approx_distinct_words(spark, folder).collect()}
-    for r in exact:
-        assert abs(got[r.lang] - r.n) <= 0.05 * r.n
+    from tests.oracle import duck_rows
+    from wordgap.plans.corpus_sql import APPROX_DISTINCT_WORDS_EXACT_SQL
+    for dataset in ("odd", "sf0.01"):
+        folder = tables_dir(dataset)
+        _, exact = duck_rows(folder, APPROX_DISTINCT_WORDS_EXACT_SQL)
+        got = {r.lang: r.approx_words for r in corpus.approx_distinct_words(spark, folder).collect()}
+        assert set(got) == {lang for lang, _ in exact}
+        for lang, n in exact:
+            assert abs(got[lang] - n) <= 0.05 * n

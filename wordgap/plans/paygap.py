@@ -13,7 +13,6 @@ included, with ``try_divide`` so an empty table gives null.
 
 from __future__ import annotations
 
-import logging
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,7 +29,6 @@ from wordgap.sources.files import read_csv, write_csv
 from wordgap.sources.results import materialize
 from wordgap.sources.tables import GAP_REPORTS, SIC_SECTIONS, read_table
 
-log = logging.getLogger("wordgap")
 
 MEAN = "diff_mean_hourly_percent"
 MEDIAN = "diff_median_hourly_percent"

@@ -10,8 +10,6 @@ heavy account or a hot keyword is reduced on the map side.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +23,6 @@ from wordgap.sources.files import write_key_counts
 from wordgap.sources.results import materialize
 from wordgap.sources.tables import PRONOUN_LIST, TWEET_LINES, read_table
 
-log = logging.getLogger("wordgap")
 
 LINE_KEY = ["source_file", "line_no", "received_at"]
 POST_COLUMNS = ["source_file", "line_no", "received_at", "post_id", "created_at", "user_id",

@@ -8,14 +8,10 @@ that small copy instead of recomputing the plan.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wordgap.session import job_dir
 
-log = logging.getLogger("wordgap")
-
 
 def materialize(spark: SparkSession, df: DataFrame, job: str, name: str = "result",
                 run_dir: str | None = None) -> DataFrame:
