@@ -117,3 +117,11 @@ def test_approx_distinct_within_five_percent(spark):
         assert set(got) == {lang for lang, _ in exact}
         for lang, n in exact:
             assert abs(got[lang] - n) <= 0.05 * n
+
+
+def test_frequent_items_keep_a_null_group(spark):
+    from wordgap.operators.sketches import frequent_items
+    df = spark.createDataFrame([(None, "a")] * 5 + [("en", "a")] * 3 + [("en", None)],
+                               "lang string, word string")
+    got = {(r.lang, r.word): r.est for r in frequent_items(df, "lang", "word", 0.1, True).collect()}
+    assert got == {(None, "a"): 5, (None, None): 5, ("en", "a"): 3, ("en", None): 3}

@@ -151,12 +151,17 @@ def approx_top_words(spark: SparkSession, tables_dir: str, support: float = 0.00
     Estimates come from a mergeable Misra-Gries summary with error below
     ``error`` x N, so every word at or above the support appears, none below
     ``support - error`` does, and each estimate is a lower bound within the
-    error.
+    error.  The corpus is tokenised once: the token totals N come out of the
+    same pass as the summaries.
     """
-    lines = corpus_lines(spark, tables_dir)
-    words = corpus_words(lines)
-    totals = lines.groupBy("lang").agg(F.sum(F.size(clean_tokens("line"))).alias("_n"))
-    est = frequent_items(words, "lang", "word", error * 0.999)
+    words = corpus_words(corpus_lines(spark, tables_dir))
+    # The merged summaries are small (capacity rows per partition and
+    # language), so they are checkpointed and read twice: once for the
+    # per-language token totals, once for the estimates.
+    summary = frequent_items(words, "lang", "word", error * 0.999, with_totals=True) \
+        .checkpoint(eager=True)
+    totals = summary.where(F.col("word").isNull()).select("lang", F.col("est").alias("_n"))
+    est = summary.where(F.col("word").isNotNull())
     return (est.join(F.broadcast(totals), "lang")
             .where(F.col("est") >= (support - error) * F.col("_n"))
             .select("lang", "word", F.col("est").alias("est_n")))
