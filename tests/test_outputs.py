@@ -54,3 +54,10 @@ def test_overall_mean_gap_csv_has_header(spark):
     value = paygap.overall_mean_gap(spark, tables_dir("odd")).first()[0]
     lines = _lines(os.path.join(_latest_run(spark, "overall_mean_gap"), "csv"), "part-*.csv")
     assert lines[0] == "overall_average" and abs(float(lines[1]) - value) < 1e-9
+
+
+def test_clean_corpus_reports_its_line_counts(spark):
+    cleaned = corpus.clean_corpus(spark, tables_dir("sf0.001"))
+    lines = _lines(os.path.join(_latest_run(spark, "clean_corpus"), "report"), "part-*.csv")
+    n = cleaned.count()
+    assert lines == ["lines_read,lines_cleaned", f"{n},{n}"]

@@ -86,12 +86,17 @@ def clean_lines(lines: DataFrame, punctuation: str = WIDE_PUNCTUATION) -> DataFr
 def clean_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the corpus with the wide set, write it, and report the line counts.
 
-    The count check reads the Parquet footers of input and output only.
+    The report (lines read, lines after cleaning) is logged and written as a
+    one-row CSV beside the cleaned table; the counts come from the Parquet
+    footers of input and output, and a difference fails the job.
     """
     lines = corpus_lines(spark, tables_dir)
-    cleaned = materialize(spark, clean_lines(lines), "clean_corpus")
+    run = job_dir(spark, "clean_corpus")
+    cleaned = materialize(spark, clean_lines(lines), "clean_corpus", run_dir=run)
     n_in, n_out = lines.count(), cleaned.count()
     log.info("clean_corpus: %d lines read, %d lines after cleaning", n_in, n_out)
+    spark.createDataFrame([(n_in, n_out)], "lines_read bigint, lines_cleaned bigint").coalesce(1) \
+        .write.mode("error").option("header", "true").csv(f"{run}/report")
     if n_in != n_out:
         raise RuntimeError(f"cleaning changed the line count: {n_in} -> {n_out}")
     return cleaned
