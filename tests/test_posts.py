@@ -113,3 +113,13 @@ def test_lenient_quarantine_reasons(spark, make_tables):
     got = sorted((r.line_no, r.reason) for r in posts.skipped_lines(posts.raw_lines(spark, folder)).collect())
     n = len(POSTS)
     assert got == [(n, "malformed"), (n + 1, "notice"), (n + 2, "no_text")]
+
+
+def test_parse_tweets_writes_posts_and_quarantine_tables(spark):
+    folder = tables_dir("odd")
+    parsed = posts.parse_tweets(spark, folder, "posts_t", "quarantine_t")
+    assert spark.table("posts_t").count() == parsed.count()
+    quarantine = spark.table("quarantine_t")
+    assert quarantine.columns == ["source_file", "line_no", "reason", "raw"]
+    total = posts.raw_lines(spark, folder).count()
+    assert parsed.count() + quarantine.count() == total

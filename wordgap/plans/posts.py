@@ -59,25 +59,27 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
             .select("source_file", "line_no", F.col("kind").alias("reason"), "raw"))
 
 
-def parse_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse the raw lines once; write a posts table and a quarantine table.
-
-    Both tables come out of a single scan and parse: the classified lines are
-    written once, partitioned by ``kind``, so ``kind=post`` is the posts
-    table and the other partitions are the quarantine (reasons blank,
-    malformed and notice).
+def parse_tweets(spark: SparkSession, tables_dir: str, posts_table: str = "posts",
+                 quarantine_table: str = "posts_quarantine") -> DataFrame:
+    """Parse the raw lines once into a posts table and a quarantine table.
+
+    One scan and one parse: the classified lines are written once,
+    partitioned by ``kind``.  The ``kind=post`` partition becomes the posts
+    table; the other partitions (blank, malformed, notice) are small and are
+    copied into the quarantine table with their reason.  Both are catalog
+    tables over the new run folder.  Returns the posts table.
     """
     run = job_dir(spark, "parse_tweets")
     classified = classify_lines(raw_lines(spark, tables_dir)).select(
         *POST_COLUMNS, F.when(F.col("kind") != "post", F.col("raw")).alias("raw"), "kind")
     classified.write.mode("error").partitionBy("kind").parquet(f"{run}/lines")
-    return spark.read.parquet(f"{run}/lines").where(F.col("kind") == "post").select(*POST_COLUMNS)
-
-
-def parsed_quarantine(spark: SparkSession, posts_run: str) -> DataFrame:
-    """The quarantine written by :func:`parse_tweets` into ``posts_run``."""
-    return (spark.read.parquet(f"{posts_run}/lines").where(F.col("kind") != "post")
-            .select("source_file", "line_no", F.col("kind").alias("reason"), "raw"))
+    written = spark.read.parquet(f"{run}/lines")
+    bad = written.where(F.col("kind") != "post").select(
+        "source_file", "line_no", F.col("kind").alias("reason"), "raw")
+    replace_table(spark, bad, quarantine_table, f"{run}/quarantine")
+    spark.sql(f"DROP TABLE IF EXISTS `{posts_table}`")
+    spark.catalog.createTable(posts_table, path=f"{run}/lines/kind=post", source="parquet")
+    return spark.table(posts_table).select(*POST_COLUMNS)
 
 
 def bad_tweet_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,10 +103,11 @@ def earliest_copy(df: DataFrame, key: str) -> DataFrame:
             .drop("_rn", "_own"))
 
 
-def dedupe_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per post id (earliest delivery wins); written as a posts table."""
+def dedupe_tweets(spark: SparkSession, tables_dir: str, table: str = "unique_posts") -> DataFrame:
+    """One row per post id (earliest delivery wins), written as the catalog table ``table``."""
     posts = parse_posts(raw_lines(spark, tables_dir))
-    return materialize(spark, earliest_copy(posts, "post_id"), "dedupe_tweets", "posts")
+    location = f"{job_dir(spark, 'dedupe_tweets')}/{table}"
+    return replace_table(spark, earliest_copy(posts, "post_id"), table, location)
 
 
 def raw_line_counts_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,11 +197,16 @@ def skipped_lines(lines: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
 
 
-def tweet_keyword_counts_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keyword counts skipping unreadable lines; quarantine and ``word,n`` lines written."""
+def tweet_keyword_counts_lenient(spark: SparkSession, tables_dir: str,
+                                 quarantine_table: str = "skipped_post_lines") -> DataFrame:
+    """Keyword counts skipping unreadable lines.
+
+    The skipped lines go to the catalog table ``quarantine_table`` with their
+    reason, and the counts are also written as ``word,n`` text lines.
+    """
     run = job_dir(spark, "tweet_keyword_counts_lenient")
     lines = raw_lines(spark, tables_dir)
-    materialize(spark, skipped_lines(lines), "tweet_keyword_counts_lenient", "quarantine", run_dir=run)
+    replace_table(spark, skipped_lines(lines), quarantine_table, f"{run}/quarantine")
     counts = materialize(spark, count_keywords(original_posts(lines)),
                          "tweet_keyword_counts_lenient", run_dir=run)
     write_key_counts(counts, f"{run}/text", "word", "n", ",")
