@@ -68,3 +68,24 @@ def test_ingest_stream_equals_batch_parse(spark, tmp_path, make_tables):
         q.awaitTermination()
     streamed = spark.read.parquet(f"{out}/posts").select(*posts.POST_COLUMNS).collect()
     assert normalise(streamed) == normalise(posts.parse_posts(posts.raw_lines(spark, folder)).collect())
+
+
+def test_watermark_closes_hours_and_drops_late_lines(spark, tmp_path):
+    # Made-up posts: hour 00 and hour 10 first; later a line for hour 00 that
+    # lands after that hour has closed, and one for hour 12.
+    def post(i, hhmm, word):
+        return (f'{{"id":{i},"text":"{word}","created_at":"Sun May 01 {hhmm}:00 +0000 2016"}}')
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+
+    def run():
+        lines = spark.readStream.schema(LINES).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
+        stream_posts.start_watermarked_keyword_counts(
+            lines, f"{out}/hours", f"{out}/chk", lateness="6 hours").awaitTermination()
+
+    _land(spark, landing, "a", [post(1, "00:10", "han"), post(2, "10:00", "hon")], 10)
+    run()
+    _land(spark, landing, "b", [post(3, "00:30", "han"), post(4, "12:00", "den")], 12)
+    run()
+    rows = spark.read.schema(stream_posts.HOURLY_SCHEMA).parquet(f"{out}/hours").collect()
+    got = {(r.window_start.hour, r.word): r.n for r in rows}
+    assert got == {(0, "TotalCount"): 1, (0, "han"): 1}
