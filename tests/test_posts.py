@@ -123,3 +123,14 @@ def test_parse_tweets_writes_posts_and_quarantine_tables(spark):
     assert quarantine.columns == ["source_file", "line_no", "reason", "raw"]
     total = posts.raw_lines(spark, folder).count()
     assert parsed.count() + quarantine.count() == total
+
+
+def test_read_post_files_fails_or_skips(spark, tmp_path):
+    # Made-up landing file with a cut-off line and a delete notice.
+    (tmp_path / "feed.jsonl").write_text(
+        '{"id":1,"text":"han"}\n\n{"id":2,"text":"cut\n{"delete":{"status":{"id":1}}}\n{"text":"hon"}\n')
+    skipped = posts.read_post_files(spark, str(tmp_path), on_error="skip").collect()
+    assert sorted((r.id, r.text) for r in skipped if r.id) == [(1, "han")]
+    assert len(skipped) == 2
+    with pytest.raises(PySparkException):
+        posts.read_post_files(spark, str(tmp_path), on_error="fail").collect()

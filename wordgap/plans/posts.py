@@ -19,7 +19,7 @@ from wordgap.functions.text import is_blank, space_pieces
 from wordgap.operators.relational import evaluate_once, top_k
 from wordgap.session import job_dir
 from wordgap.sources.catalog import replace_table
-from wordgap.sources.files import write_key_counts
+from wordgap.sources.files import read_landing_lines, write_key_counts
 from wordgap.sources.results import materialize
 from wordgap.sources.tables import PRONOUN_LIST, TWEET_LINES, read_table
 
@@ -82,6 +82,25 @@ def parse_tweets(spark: SparkSession, tables_dir: str, posts_table: str = "posts
     return spark.table(posts_table).select(*POST_COLUMNS)
 
 
+def read_post_files(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:
+    """Landing files of JSON lines as ``(raw, id, text)`` rows of their objects.
+
+    Blank lines are skipped.  A line that is not a JSON object fails the job
+    with ``on_error='fail'`` and is left out with ``on_error='skip'``; delete
+    notices are left out either way.
+    """
+    if on_error not in ("fail", "skip"):
+        raise ValueError("on_error must be 'fail' or 'skip'")
+    lines = read_landing_lines(spark, path)
+    c = classify_lines(lines, ("post_id", "text")).where(F.col("kind") != "blank")
+    if on_error == "fail":
+        c = c.withColumn("kind", F.when(F.col("kind") == "malformed", F.raise_error(
+            F.concat(F.lit("not a JSON object: "), F.col("source_file"), F.lit(":"),
+                     F.col("line_no").cast("string")))).otherwise(F.col("kind")))
+    return c.where(F.col("kind") == "post").select(
+        "raw", F.col("post_id").alias("id"), "text")
+
+
 def bad_tweet_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines that are not posts, with the reason."""
     return quarantine_lines(raw_lines(spark, tables_dir))
