@@ -85,15 +85,18 @@ def top_k_per_group(df: DataFrame, group: list[str], k: int, order: list[Column]
 
 
 def range_join(df: DataFrame, dim: DataFrame, value: str, lo: str, hi: str,
-               bucket_width: int = 10) -> DataFrame:
-    """Inner join of each row to every ``dim`` row with ``lo <= value <= hi``.
+               bucket_width: int = 10, how: str = "inner",
+               only_if: Column | None = None) -> DataFrame:
+    """Join each row to every ``dim`` row with ``lo <= value <= hi``.
 
     Both bounds are inclusive and overlapping ranges give several rows.  The
     dimension is small and of fixed size (its rows are ranges, not facts), so
     it is broadcast.  Each range is listed under every bucket
     ``floor(x / bucket_width)`` it touches, which turns the theta join into a
     broadcast hash join on the bucket plus the exact bound check, instead of
-    a nested-loop join.
+    a nested-loop join.  ``how`` is ``inner`` or ``left`` (unmatched rows
+    kept with null dimension columns); ``only_if``, a condition on ``df``,
+    keeps rows that fail it from matching at all.
     """
     width = F.lit(bucket_width)
     buckets = dim.withColumn(
@@ -102,7 +105,9 @@ def range_join(df: DataFrame, dim: DataFrame, value: str, lo: str, hi: str,
     left = df.withColumn("_wg_bucket", F.floor(F.col(value) / width))
     cond = ((left["_wg_bucket"] == buckets["_wg_bucket"])
             & (left[value] >= buckets[lo]) & (left[value] <= buckets[hi]))
-    return left.join(F.broadcast(buckets), cond, "inner").drop("_wg_bucket")
+    if only_if is not None:
+        cond = cond & only_if
+    return left.join(F.broadcast(buckets), cond, how).drop("_wg_bucket")
 
 
 def latest_per_key(df: DataFrame, keys: list[str], latest: str) -> DataFrame:

@@ -160,24 +160,18 @@ def _code_columns(df: DataFrame) -> DataFrame:
 def sector_of_returns(df: DataFrame, sectors: DataFrame, how: str = "inner") -> DataFrame:
     """Returns joined to every section whose range holds their division.
 
-    Rows with a code problem never reach the join; with ``how='left'`` they
-    and unmatched rows come back with a null ``sector_id``.
+    Rows with a code problem never match; with ``how='left'`` they and the
+    unmatched rows come back with a null ``sector_id`` and their ``_problem``.
     """
     coded = _code_columns(df)
     dim = sectors.select("sector_id", "min_division", "max_division")
-    good = coded.where(F.col("_problem").isNull())
     if how == "inner":
-        return range_join(good, dim, "division", "min_division", "max_division") \
-            .drop("_problem", "min_division", "max_division")
-    width = F.lit(10)
-    buckets = dim.withColumn("_wg_bucket", F.explode(F.sequence(
-        F.floor(F.col("min_division") / width), F.floor(F.col("max_division") / width))))
-    left = coded.withColumn("_wg_bucket", F.floor(F.col("division") / width))
-    cond = ((left["_wg_bucket"] == buckets["_wg_bucket"]) & left["_problem"].isNull()
-            & (left["division"] >= buckets["min_division"])
-            & (left["division"] <= buckets["max_division"]))
-    return left.join(F.broadcast(buckets), cond, "left").drop("_wg_bucket", "min_division",
-                                                               "max_division")
+        coded = coded.where(F.col("_problem").isNull())
+        joined = range_join(coded, dim, "division", "min_division", "max_division")
+        return joined.drop("_problem", "min_division", "max_division")
+    joined = range_join(coded, dim, "division", "min_division", "max_division", how="left",
+                        only_if=coded["_problem"].isNull())
+    return joined.drop("min_division", "max_division")
 
 
 def assign_sectors(df: DataFrame, sectors: DataFrame) -> DataFrame:
