@@ -22,7 +22,8 @@ def tables_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    return local_session("local[*]", 8, checkpoint_dir=tempfile.mkdtemp(prefix="wordgap-test-"))
+    return local_session("local[*]", 8, checkpoint_dir=tempfile.mkdtemp(prefix="wordgap-test-"),
+                         spark__sql__warehouse__dir=tempfile.mkdtemp(prefix="wordgap-warehouse-"))
 
 
 @pytest.fixture

@@ -134,3 +134,18 @@ def test_read_post_files_fails_or_skips(spark, tmp_path):
     assert len(skipped) == 2
     with pytest.raises(PySparkException):
         posts.read_post_files(spark, str(tmp_path), on_error="fail").collect()
+
+
+def test_a_managed_table_of_the_same_name_is_not_dropped(spark):
+    spark.sql("DROP TABLE IF EXISTS managed_raw")
+    spark.createDataFrame([("x",)], "json string").write.saveAsTable("managed_raw")
+    with pytest.raises(ValueError):
+        posts.load_raw_tweets(spark, tables_dir("sf0.001"), table="managed_raw")
+    assert spark.table("managed_raw").count() == 1
+
+
+def test_loaded_raw_table_holds_every_line_unchanged(spark):
+    folder = tables_dir("odd")
+    table = posts.load_raw_tweets(spark, folder, table="raw_copy_test")
+    source = posts.raw_lines(spark, folder).select("raw")
+    assert table.exceptAll(source).count() == 0 and source.exceptAll(table).count() == 0

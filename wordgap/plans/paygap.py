@@ -24,7 +24,7 @@ from wordgap.operators.numbering import dense_index
 from wordgap.operators.relational import latest_per_key, range_join, rows_at_extreme, \
     rows_at_group_extreme
 from wordgap.session import job_dir
-from wordgap.sources.catalog import replace_table
+from wordgap.sources.catalog import drop_external_table, replace_table
 from wordgap.sources.files import read_csv, write_csv
 from wordgap.sources.results import materialize
 from wordgap.sources.tables import GAP_REPORTS, SIC_SECTIONS, read_table
@@ -274,7 +274,7 @@ def latest_gap_reports(spark: SparkSession, tables_dir: str,
                        table: str = "current_gap_returns") -> DataFrame:
     """Upsert all returns into a fresh current-returns table and return it."""
     location = job_dir(spark, "latest_gap_reports")
-    spark.sql(f"DROP TABLE IF EXISTS `{table}`")
+    drop_external_table(spark, table)
     return upsert_returns(spark, gap_reports(spark, tables_dir), table, location)
 
 

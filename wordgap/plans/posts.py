@@ -18,7 +18,7 @@ from wordgap.functions.posts import (KEYWORDS, POST_FIELDS, TOTAL_LABEL, keyword
 from wordgap.functions.text import is_blank, space_pieces
 from wordgap.operators.relational import evaluate_once, top_k
 from wordgap.session import job_dir
-from wordgap.sources.catalog import replace_table
+from wordgap.sources.catalog import drop_external_table, replace_table
 from wordgap.sources.files import read_landing_lines, write_key_counts
 from wordgap.sources.results import materialize
 from wordgap.sources.tables import PRONOUN_LIST, TWEET_LINES, read_table
@@ -77,7 +77,7 @@ def parse_tweets(spark: SparkSession, tables_dir: str, posts_table: str = "posts
     bad = written.where(F.col("kind") != "post").select(
         "source_file", "line_no", F.col("kind").alias("reason"), "raw")
     replace_table(spark, bad, quarantine_table, f"{run}/quarantine")
-    spark.sql(f"DROP TABLE IF EXISTS `{posts_table}`")
+    drop_external_table(spark, posts_table)
     spark.catalog.createTable(posts_table, path=f"{run}/lines/kind=post", source="parquet")
     return spark.table(posts_table).select(*POST_COLUMNS)
 

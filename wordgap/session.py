@@ -46,11 +46,12 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
 
 
 def local_session(master: str = "local[8]", shuffle_partitions: int = 8,
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None, **conf: str) -> SparkSession:
     """A session tuned for development on one machine.
 
     Adaptive execution stays on so shuffle partitions coalesce and skewed
-    joins split at run time; the web UI stays off.
+    joins split at run time; the web UI stays off.  ``conf`` adds settings,
+    with dots written as ``__`` (``spark__sql__warehouse__dir="/tmp/wh"``).
     """
     builder = (
         SparkSession.builder.master(master)
@@ -66,6 +67,8 @@ def local_session(master: str = "local[8]", shuffle_partitions: int = 8,
     )
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_KEY, checkpoint_dir)
+    for key, value in conf.items():
+        builder = builder.config(key.replace("__", "."), value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir and not spark.sparkContext.getCheckpointDir():

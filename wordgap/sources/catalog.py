@@ -1,9 +1,10 @@
 """Named tables in the session catalog.
 
-A table is replaced by writing its new contents to a fresh folder and then
-dropping and recreating the catalog entry over that folder.  The entry is
-external, so dropping it never deletes files, and the source of a load is
-only read, never moved.
+A table is replaced by dropping its catalog entry, writing the new contents
+to a fresh folder and recreating the entry over that folder.  Entries are
+external, so dropping one never deletes files; a managed table of the same
+name is refused rather than dropped.  The source of a load is only read,
+never moved.
 """
 
 from __future__ import annotations
@@ -22,12 +23,27 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, location: str,
     Running again with a new location replaces the table's contents instead
     of appending to them.  Returns the table.
     """
+    drop_external_table(spark, name)
     df.write.mode("error").format(fmt).save(location)
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
     spark.catalog.createTable(name, path=location, source=fmt)
     return spark.table(name)
 
 
+def drop_external_table(spark: SparkSession, name: str) -> None:
+    """Drop the catalog entry ``name`` if it is an external table.
+
+    Dropping an external table removes only its entry, never its files.  A
+    managed table (or a view) of that name is someone else's data: it is
+    left alone and the call fails.
+    """
+    if not spark.catalog.tableExists(name):
+        return
+    kind = spark.catalog.getTable(name).tableType
+    if kind != "EXTERNAL":
+        raise ValueError(f"{name} is a {kind.lower()} table; refusing to drop it")
+    spark.sql(f"DROP TABLE {_quote(name)}")
+
+
 def lookup_table(spark: SparkSession, values: list[str], name: str, location: str,
                  column: str = "word") -> DataFrame:
     """Drop and recreate a one-column table of literal values."""
