@@ -49,6 +49,7 @@ def test_sql_form_counts_differently(spark, make_tables):
         {"han": 2, "hon": 2, "denna": 1}
 
 
+# Made-up unreadable lines: broken JSON, an original without text, a delete notice.
 @pytest.mark.parametrize("bad", ["{oops", '{"id":9}', '{"delete":{"status":{"id":1}}}'])
 def test_strict_count_fails_on_unreadable_line(spark, make_tables, bad):
     folder = _tables(make_tables, POSTS + [bad])

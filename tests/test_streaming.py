@@ -55,6 +55,7 @@ def test_replayed_batch_counts_once(spark, tmp_path):
 
 
 def test_ingest_stream_equals_batch_parse(spark, tmp_path, make_tables):
+    # Made-up lines: two posts and a delete notice.
     folder = make_tables(tweet_lines=([
         ("f0", 0, dt.datetime(2016, 5, 1, 1), '{"id":1,"text":"a","user":{"id":9}}'),
         ("f0", 1, dt.datetime(2016, 5, 1, 1), '{"delete":{"status":{"id":1}}}'),
