@@ -90,3 +90,8 @@ def test_watermark_closes_hours_and_drops_late_lines(spark, tmp_path):
     rows = spark.read.schema(stream_posts.HOURLY_SCHEMA).parquet(f"{out}/hours").collect()
     got = {(r.window_start.hour, r.word): r.n for r in rows}
     assert got == {(0, "TotalCount"): 1, (0, "han"): 1}
+
+
+def test_changelog_is_empty_before_the_first_batch(spark, tmp_path):
+    table = stream_posts.keyword_counts_table(spark, str(tmp_path / "nothing-yet"))
+    assert table.columns == ["word", "n"] and table.count() == 0

@@ -15,6 +15,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,9 +28,16 @@ def batch_writer(root: str) -> Callable[[DataFrame, int], None]:
 
 
 def read_changelog(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All committed rows, one attempt per batch, with ``batch_id``."""
+    """All committed rows, one attempt per batch, with ``batch_id``.
+
+    Before the first batch has committed the changelog is empty.
+    """
     full = f"{schema}, batch_id long, attempt string"
-    rows = spark.read.schema(full).option("basePath", root).parquet(f"{root}/batch_id=*/attempt=*")
+    try:
+        rows = spark.read.schema(full).option("basePath", root) \
+            .parquet(f"{root}/batch_id=*/attempt=*")
+    except AnalysisException:
+        return spark.createDataFrame([], full)
     chosen = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
     return rows.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi")
 
