@@ -93,7 +93,9 @@ def clean_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = corpus_lines(spark, tables_dir)
     run = job_dir(spark, "clean_corpus")
     cleaned = materialize(spark, clean_lines(lines), "clean_corpus", run_dir=run)
-    n_in, n_out = lines.count(), cleaned.count()
+    # Counted on the plain scan: Parquet answers from its footers.
+    n_in = read_table(spark, tables_dir, BITEXT_LINES).count()
+    n_out = cleaned.count()
     log.info("clean_corpus: %d lines read, %d lines after cleaning", n_in, n_out)
     spark.createDataFrame([(n_in, n_out)], "lines_read bigint, lines_cleaned bigint").coalesce(1) \
         .write.mode("error").option("header", "true").csv(f"{run}/report")
