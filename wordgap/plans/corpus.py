@@ -29,9 +29,13 @@ log = logging.getLogger("wordgap")
 LANGUAGES = ("en", "sv")
 
 
-def corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The corpus line table (spread over the cores when it is one split)."""
-    return read_table(spark, tables_dir, BITEXT_LINES, spread=True)
+def corpus_lines(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
+    """The corpus line table, spread over the cores when it is one split.
+
+    Jobs whose first step is a shuffle of their own (dense numbering) read
+    it with ``spread=False``: that shuffle spreads the work already.
+    """
+    return read_table(spark, tables_dir, BITEXT_LINES, spread=spread)
 
 
 # ---------------------------------------------------------------- letters
@@ -146,7 +150,8 @@ def number_corpus_lines(lines: DataFrame, payload: list[str] | None = None) -> D
 
 def number_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense zero-based line number per language in (path, pos) order."""
-    return number_corpus_lines(corpus_lines(spark, tables_dir)).select("lang", "path", "pos", "line_no")
+    lines = corpus_lines(spark, tables_dir, spread=False)
+    return number_corpus_lines(lines).select("lang", "path", "pos", "line_no")
 
 
 # ---------------------------------------------------------------- approximate
