@@ -1,0 +1 @@
+"""Column expressions: tokenisers and cleaning, JSON post fields, industry-code rules."""

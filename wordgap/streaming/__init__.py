@@ -1,0 +1 @@
+"""Restartable Structured Streaming jobs and their exactly-once changelog sink."""
