@@ -29,9 +29,13 @@ POST_COLUMNS = ["source_file", "line_no", "received_at", "post_id", "created_at"
                 "screen_name", "lang", "text", "is_repost", "repost_of"]
 
 
-def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw post lines (spread over the cores when they are one split)."""
-    return read_table(spark, tables_dir, TWEET_LINES, spread=True)
+def raw_lines(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
+    """The raw post lines, spread over the cores when they are one split.
+
+    Jobs with only light per-row work before their aggregate read them with
+    ``spread=False``, which saves that extra shuffle.
+    """
+    return read_table(spark, tables_dir, TWEET_LINES, spread=spread)
 
 
 def classify_lines(lines: DataFrame, wanted=POST_FIELDS) -> DataFrame:
@@ -131,7 +135,7 @@ def dedupe_tweets(spark: SparkSession, tables_dir: str, table: str = "unique_pos
 
 def raw_line_counts_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing file: arrival time, lines and blank lines."""
-    lines = raw_lines(spark, tables_dir)
+    lines = raw_lines(spark, tables_dir, spread=False)
     return lines.groupBy("source_file").agg(
         F.min("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("n_lines"),
