@@ -25,6 +25,8 @@ _SHINGLE_BASE = np.uint64(0xD1342543DE82EF95)
 
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
+#: Letters and digits only; every byte of a non-ASCII character counts as a letter.
+_IS_PLAIN = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
 _FOLDED_VALUES = _BYTE_VALUES.copy()
 _FOLDED_VALUES[ord("A"):ord("Z") + 1] = _BYTE_VALUES[ord("a"):ord("z") + 1]
@@ -83,11 +85,15 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
             start = stop
 
 
-def words_of(texts: pa.Array, fold_case: bool = False) -> Words:
-    """Find and hash the words of each text; ``fold_case`` lower-cases A-Z."""
+def words_of(texts: pa.Array, fold_case: bool = False, plain: bool = False) -> Words:
+    """Find and hash the words of each text.
+
+    ``fold_case`` lower-cases A-Z.  With ``plain``, ASCII punctuation separates
+    words as white space does.
+    """
     data, offsets = text_buffers(texts)
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = _IS_WORD[data]
+    inside[1:-1] = (_IS_PLAIN if plain else _IS_WORD)[data]
     begins = inside[1:-1] & ~inside[:-2]
     stops = inside[1:-1] & ~inside[2:]
     # A text that starts right after another one's last word starts a word of its own.
