@@ -189,7 +189,9 @@ def near_duplicate_groups(docs: DataFrame, least_percent: int = LEAST_PERCENT) -
                                         F.max("doc_id").alias("last")).where("first < last")
     candidates = (banded.join(firsts, "band").where("doc_id <> first")
                   .select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
-    members = docs.join(_cells(connected_components(candidates)), "doc_id")
+    # The candidates grow with the corpus, so they are never broadcast.
+    cells = _cells(connected_components(candidates)).hint("merge")
+    members = docs.join(cells, "doc_id")
     compared = (members.mapInArrow(_candidate_sets, "doc_id long, cells array<struct<cell: long, "
                                                     "block: long>>, shingles binary")
                 .select(F.inline("cells"), "doc_id", "shingles")
