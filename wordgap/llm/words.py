@@ -103,11 +103,12 @@ def words_of(texts: pa.Array, fold_case: bool = False, plain: bool = False) -> W
     stops[bounds - 1] = inside[1:-1][bounds - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
     first = np.searchsorted(starts, offsets)
-    return Words(_hash_spans(data, starts, ends, fold_case), starts, ends, first, data)
+    return Words(hash_spans(data, starts, ends, fold_case), starts, ends, first, data)
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
-                fold_case: bool) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+               fold_case: bool = False) -> np.ndarray:
+    """Hash of each span of bytes; the spans follow each other without overlap."""
     table = _FOLDED_VALUES if fold_case else _BYTE_VALUES
     out = np.zeros(len(starts), np.uint64)
     word = 0
