@@ -14,6 +14,7 @@ against each block; documents aren't shuffled.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -115,28 +116,39 @@ class _Benchmark:
                        [tile._replace(doc_start=int(near[tile.doc_start])) for tile in tiles])
 
 
-def _search(benchmark: _Benchmark, least: float):
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            words = words_of(batch.column("text"), fold_case=True, plain=True)
-            seeds = shingle_hashes(words.hashes, SEED_WORDS)
-            places = np.flatnonzero(benchmark.hits(seeds))
-            docs = np.searchsorted(words.first, places, "right") - 1
-            inside = places + SEED_WORDS <= words.first[docs + 1]
-            places, docs = places[inside], docs[inside]
-            rows = []
-            for i in np.unique(docs):
-                starts = places[docs == i]
-                first, last = words.first[i], words.first[i + 1]
-                doc_id = batch.column("doc_id")[int(i)].as_py()
-                rows += [(doc_id, *match[:3], [tile._asdict() for tile in match[3]])
-                         for match in benchmark.matches(words.hashes[first:last], starts - first,
-                                                        seeds[starts], least)]
-            columns = list(zip(*rows)) or [()] * len(_ARROW_SCHEMA)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(values, field.type) for values, field in zip(columns, _ARROW_SCHEMA)],
-                schema=_ARROW_SCHEMA)
-    return search
+class Leak(NamedTuple):
+    """A row of a batch that covers an item, and how."""
+
+    row: int
+    item_id: int
+    coverage: float
+    matched_words: int
+    tiles: list[Tile]
+
+
+def _leaks(benchmark: _Benchmark, texts: pa.Array, least: float) -> Iterator[Leak]:
+    words = words_of(texts, fold_case=True, plain=True)
+    seeds = shingle_hashes(words.hashes, SEED_WORDS)
+    places = np.flatnonzero(benchmark.hits(seeds))
+    rows = np.searchsorted(words.first, places, "right") - 1
+    inside = places + SEED_WORDS <= words.first[rows + 1]
+    places, rows = places[inside], rows[inside]
+    begins = np.flatnonzero(np.diff(rows, prepend=-1))
+    for starts in np.split(places, begins[1:]) if len(places) else ():
+        row = int(np.searchsorted(words.first, starts[0], "right") - 1)
+        first, last = words.first[row], words.first[row + 1]
+        for match in benchmark.matches(words.hashes[first:last], starts - first, seeds[starts],
+                                       least):
+            yield Leak(row, *match)
+
+
+def _benchmark_blocks(benchmark: DataFrame) -> Iterator[_Benchmark]:
+    """The benchmark in blocks of about ``BLOCK_BYTES`` of text, one after the other."""
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null")
+    blocks = max(1, -(-text_bytes(items) // BLOCK_BYTES))
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        yield _Benchmark([row.item_id for row in rows], [row.text for row in rows])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame,
@@ -151,16 +163,35 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame,
     nothing.  Repeated rows on either side are each reported; an empty table on
     either side gives no rows.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null")
-    blocks = max(1, -(-text_bytes(items) // BLOCK_BYTES))
+    def search(block: _Benchmark):
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, "text"):
+                ids = batch.column("doc_id")
+                yield pa.RecordBatch.from_pylist(
+                    [leak._asdict() | {"doc_id": ids[leak.row].as_py(),
+                                       "tiles": [tile._asdict() for tile in leak.tiles]}
+                     for leak in _leaks(block, batch.column("text"), least)], _ARROW_SCHEMA)
+        return search
+
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    found = None
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        search = _search(_Benchmark([r.item_id for r in rows], [r.text for r in rows]), least)
-        part = docs.mapInArrow(search, _SCHEMA)
-        found = part if found is None else found.union(part)
-    return found
+    parts = [docs.mapInArrow(search(block), _SCHEMA) for block in _benchmark_blocks(benchmark)]
+    return reduce(DataFrame.union, parts)
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame,
+                  least: float = LEAST_COVERAGE) -> DataFrame:
+    """The documents that cover no benchmark item to ``least``, with their own columns."""
+    def keep(block: _Benchmark):
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, "text"):
+                kept = np.ones(batch.num_rows, bool)
+                kept[[leak.row for leak in _leaks(block, batch.column("text"), least)]] = False
+                yield batch.filter(pa.array(kept))
+        return keep
+
+    for block in _benchmark_blocks(benchmark):
+        docs = docs.mapInArrow(keep(block), docs.schema)
+    return docs
 
 
 def leaked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

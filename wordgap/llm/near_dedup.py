@@ -204,6 +204,15 @@ def near_duplicate_groups(docs: DataFrame, least_percent: int = LEAST_PERCENT) -
         F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One document of each group of near duplicates, with its own columns.
+
+    Rows that are equal in every column count as one document.
+    """
+    dropped = near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(docs.columns).distinct()
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near duplicates, and whether it is kept."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"))
