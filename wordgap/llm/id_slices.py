@@ -18,6 +18,13 @@ MAX_BOUNDS = 1000
 LAST_ID = (1 << 63) - 1
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` starts with it."""
+    while any(column.lower().startswith(name) for column in docs.columns):
+        name += "_"
+    return name
+
+
 def text_bytes(docs: DataFrame) -> int:
     """Bytes of text in ``docs``; nulls count nothing."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

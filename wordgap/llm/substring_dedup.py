@@ -23,14 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from wordgap.llm.id_slices import LAST_ID, text_bytes, with_slices
+from wordgap.llm.id_slices import LAST_ID, text_bytes, unused_name, with_slices
 from wordgap.llm.words import Words, shingle_hashes, words_of
 from wordgap.sources.tables import read_table
 
 WINDOW = 13
 SLICE_BYTES = 4 << 20
 RANGE_BYTES = 16 << 20
-SLICE = "slice_of_ids"
 
 
 def pack_sorted(values: np.ndarray) -> bytes:
@@ -78,7 +77,7 @@ def _range_cuts(distinct: np.ndarray, ranges: int) -> np.ndarray:
 
 def mark_later_slices(blocks: pa.Table) -> pa.Table:
     """Mark, for every slice's list of one range, the edges that an earlier slice has."""
-    blocks = blocks.sort_by(SLICE)
+    blocks = blocks.sort_by("slice")
     lists = [unpack_sorted(packed.as_py()) for packed in blocks.column("edges")]
     edges = np.concatenate(lists)
     order = np.argsort(edges, kind="stable")
@@ -87,7 +86,7 @@ def mark_later_slices(blocks: pa.Table) -> pa.Table:
     later[order[1:]] = edges[1:] == edges[:-1]
     ends = np.cumsum([len(x) for x in lists])
     marks = [np.packbits(part).tobytes() for part in np.split(later, ends[:-1])]
-    return pa.table({SLICE: blocks.column(SLICE), "hash_range": blocks.column("hash_range"),
+    return pa.table({"slice": blocks.column("slice"), "hash_range": blocks.column("hash_range"),
                      "marks": pa.array(marks, pa.binary())})
 
 
@@ -108,7 +107,8 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     docs = docs.drop("n_words", "n_removed")
     total = text_bytes(docs)
     ranges = max(1, total // RANGE_BYTES)
-    sliced = with_slices(docs, max(1, total // SLICE_BYTES), SLICE)
+    place = unused_name(docs, "slice")
+    sliced = with_slices(docs, max(1, total // SLICE_BYTES), place)
     out_schema = StructType([*docs.schema.fields, StructField("n_words", LongType()),
                              StructField("n_removed", LongType())])
 
@@ -117,7 +117,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW) -> DataFrame:
         cuts = _range_cuts(edges.distinct, ranges)
         used = np.flatnonzero(np.diff(cuts))
         return pa.table({
-            SLICE: pa.array([docs.column(SLICE)[0].as_py()] * len(used), pa.int64()),
+            "slice": pa.array([docs.column(place)[0].as_py()] * len(used), pa.int64()),
             "hash_range": pa.array(used, pa.int64()),
             "edges": pa.array([pack_sorted(edges.distinct[cuts[i]:cuts[i + 1]]) for i in used],
                               pa.binary())})
@@ -133,15 +133,15 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW) -> DataFrame:
         repeated = repeated[edges.inverse] | (doc_id > doc_id[edges.first][edges.inverse])
         texts, n_words, n_removed = _cut_spans(edges, edges.starts[repeated], size)
         back = np.argsort(edges.order)
-        columns = {name: docs.column(name) for name in docs.column_names if name != SLICE}
+        columns = {name: docs.column(name) for name in docs.column_names if name != place}
         columns["text"] = texts.take(pa.array(back)).cast(docs.schema.field("text").type)
         return pa.table(columns | {"n_words": n_words[back], "n_removed": n_removed[back]})
 
-    marks = (sliced.select("doc_id", "text", SLICE).groupBy(SLICE)
-             .applyInArrow(edge_lists, f"{SLICE} long, hash_range long, edges binary")
+    marks = (sliced.select("doc_id", "text", place).groupBy(place)
+             .applyInArrow(edge_lists, "slice long, hash_range long, edges binary")
              .groupBy("hash_range")
-             .applyInArrow(mark_later_slices, f"{SLICE} long, hash_range long, marks binary"))
-    return (sliced.groupBy(SLICE).cogroup(marks.groupBy(SLICE))
+             .applyInArrow(mark_later_slices, "slice long, hash_range long, marks binary"))
+    return (sliced.groupBy(place).cogroup(marks.groupBy("slice"))
             .applyInArrow(remove, out_schema))
 
 
