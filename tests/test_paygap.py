@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.conftest import tables_dir
 from wordgap.plans import paygap
@@ -84,6 +86,33 @@ def test_upsert_is_idempotent_and_order_free(spark):
     assert len(keys) == len(set(keys))
 
 
+def test_returns_in_the_table_survive_other_returns_and_failed_merges(spark):
+    reports = paygap.gap_reports(spark, tables_dir("odd"))
+    some = reports.where("employer_id % 2 = 0").limit(20).collect()
+    new = reports.where("employer_id % 2 = 1").limit(20).collect()
+    location = "file:" + __import__("tempfile").mkdtemp(prefix="wordgap-upsert-")
+    one = spark.createDataFrame(some, reports.schema)
+    two = spark.createDataFrame(new, reports.schema)
+    before = paygap.upsert_returns(spark, one, "current_test3", location).collect()
+    broken = two.withColumn("employer_name", F.raise_error(F.lit("made up")).cast("string"))
+    with pytest.raises(PySparkException):
+        paygap.upsert_returns(spark, broken, "current_test3", location)
+    assert sorted(spark.table("current_test3").collect(), key=str) == sorted(before, key=str)
+    after = paygap.upsert_returns(spark, two, "current_test3", location).collect()
+    assert {r.employer_id for r in after} == {r.employer_id for r in some + new}
+
+
+def test_current_returns_keep_what_their_folder_held_before(spark, tmp_path):
+    reports = paygap.gap_reports(spark, tables_dir("odd"))
+    folder = str(tmp_path / "returns")
+    table = f"{folder}/gap_reports.parquet"
+    reports.where("employer_id % 2 = 0").write.parquet(table)
+    first = {r.employer_id for r in paygap.latest_gap_reports(spark, folder).collect()}
+    reports.where("employer_id % 2 = 1").write.mode("overwrite").parquet(table)
+    second = {r.employer_id for r in paygap.latest_gap_reports(spark, folder).collect()}
+    assert first and first < second
+
+
 def test_csv_roundtrip_loses_nothing(spark):
     folder = tables_dir("odd")
     original = paygap.gap_reports(spark, folder)

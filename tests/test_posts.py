@@ -29,7 +29,9 @@ def _tables(make_tables, lines):
     rows = [("landing/tweets/2016/05/01/00/feed-000.jsonl", i, t0 + dt.timedelta(seconds=i), raw)
             for i, raw in enumerate(lines)]
     lookup = [(w,) for w in ("den", "denna", "denne", "det", "han", "hen", "hon", "det")]
-    return make_tables(tweet_lines=(rows, LINES), pronoun_list=(lookup, "word string"))
+    archive = [(source, i, raw) for source, i, _, raw in rows]
+    return make_tables(tweet_lines=(rows, LINES), pronoun_list=(lookup, "word string"),
+                       tweet_archive=(archive, "source_file string, line_no bigint, raw string"))
 
 
 def _counts(df, col="n"):
@@ -83,6 +85,57 @@ def test_parse_and_quarantine_split_every_line(spark, make_tables):
     assert by_line[5].post_id is None and by_line[5].text == "denne"
 
 
+# Made-up lines at the edge of being posts, with what they are and the words they count for:
+# strictly, leniently (as originals), and by id and text.
+EDGE_LINES = [
+    ('{"id":1,"text":"han"}{"id":2}', "malformed", None),
+    ('{"id":1,"text":"han"},{"id":2}', "malformed", None),
+    ('{"id":1,"text":"han"}]', "malformed", None),
+    ('{"id":1,"text":"han"}],[{"id":2}', "malformed", None),
+    ('{"id":1,"text":"han"} and more', "malformed", None),
+    ("{'id':1,'text':'han'}", "malformed", None),
+    ('{"id":1,"text":"a\than"}', "malformed", None),
+    ("null", "malformed", None),
+    ('{"id":1,"text":"hen","user":{"id":5,"id":6}}', "post", "hen"),
+    ('{"id":1,"text":"hon","delete":{"status":{"id":1}}}', "notice", "hon"),
+    (' {"id":1,"text":"det"}\r', "post", "det"),
+]
+
+
+def test_every_job_has_the_same_idea_of_a_post(spark, make_tables):
+    folder = _tables(make_tables, [raw for raw, _, _ in EDGE_LINES])
+    parsed = {r.line_no for r in posts.parse_tweets(spark, folder).collect()}
+    bad = {r.line_no: r.reason for r in posts.bad_tweet_lines(spark, folder).collect()}
+    assert parsed == {i for i, (_, kind, _) in enumerate(EDGE_LINES) if kind == "post"}
+    assert bad == {i: kind for i, (_, kind, _) in enumerate(EDGE_LINES) if kind != "post"}
+    expected = {word: 1 for _, _, word in EDGE_LINES if word}
+    assert _counts(posts.tweet_keyword_counts_sql(spark, folder), "count") == expected
+    assert _counts(posts.tweet_keyword_counts_lenient(spark, folder)) == expected | {"TotalCount": 3}
+    skipped = spark.table("skipped_post_lines").collect()
+    assert {r.line_no for r in skipped} == set(bad) - {9}
+
+
+@pytest.mark.parametrize("line", range(8))
+def test_strict_count_fails_on_edge_lines(spark, make_tables, line):
+    folder = _tables(make_tables, [EDGE_LINES[line][0]])
+    with pytest.raises(PySparkException):
+        posts.tweet_keyword_counts(spark, folder)
+
+
+def test_strict_count_reads_other_edge_lines(spark, make_tables):
+    folder = _tables(make_tables, [raw for raw, _, word in EDGE_LINES if word])
+    assert _counts(posts.tweet_keyword_counts(spark, folder)) == {
+        "hen": 1, "hon": 1, "det": 1, "TotalCount": 3}
+
+
+def test_tables_without_posts(spark, make_tables):
+    folder = _tables(make_tables, ["", "{oops"])
+    parsed = posts.parse_tweets(spark, folder, "no_posts", "no_posts_bad")
+    assert parsed.collect() == [] and parsed.columns == posts.POST_COLUMNS
+    assert spark.table("no_posts_bad").count() == 2
+    assert posts.tweet_keyword_counts_lenient(spark, folder).collect() == []
+
+
 def test_wrong_json_types_give_nulls_not_malformed(spark, make_tables):
     # Made-up line whose id is text and whose text is a number.
     folder = _tables(make_tables, ['{"id":"12","text":5,"user":{"id":1.5},"created_at":"Sun May 01 '

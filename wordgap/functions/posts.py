@@ -24,25 +24,13 @@ KEYWORDS = ("den", "denna", "denne", "det", "han", "hen", "hon")
 TOTAL_LABEL = "TotalCount"
 
 _FIELDS = ("id", "created_at", "text", "lang", "user", "retweeted_status", "delete")
-_CORRUPT = "_corrupt_record"
 # The top-level JSON field each post column is read from.
 _SOURCE_FIELD = {"post_id": "id", "created_at": "created_at", "user_id": "user",
                  "screen_name": "user", "lang": "lang", "text": "text",
                  "is_repost": "retweeted_status", "repost_of": "retweeted_status"}
 
 
-def post_schema(fields=_FIELDS) -> str:
-    """A ``from_json`` schema of VARIANT fields plus the corrupt-record column."""
-    return ", ".join(f"`{f}` variant" for f in fields) + f", `{_CORRUPT}` string"
-
-
-POST_SCHEMA = post_schema()
-_JSON_OPTIONS = {
-    "columnNameOfCorruptRecord": _CORRUPT,
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "mode": "PERMISSIVE",
-}
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Timestamps such as 'Sun May 01 00:23:43 +0000 2016'; the weekday is skipped.
 CREATED_AT_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
@@ -53,6 +41,19 @@ def _typed(v: Column, path: str, kind: str, sql_type: str) -> Column:
     return F.when(F.schema_of_variant(node) == kind, F.try_variant_get(v, path, sql_type))
 
 
+def parse_object(text: Column, fields=_FIELDS) -> Column:
+    """The VARIANT ``fields`` of a text that is exactly one JSON object, else null.
+
+    The text is read as the first of two elements of an array.  Whatever
+    follows the object, another object or a stray bracket, then breaks the
+    array or changes its length, which a parse of the text alone overlooks.
+    """
+    schema = ", ".join(f"`{f}`: variant" for f in fields)
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<struct<{schema}>>",
+                       _JSON_OPTIONS)
+    return F.when(F.size(pair) == 2, F.get(pair, F.lit(0)))
+
+
 def parse_raw(raw: Column | str, wanted=None) -> Column:
     """A struct ``(kind, j)`` for a raw line.
 
@@ -66,9 +67,9 @@ def parse_raw(raw: Column | str, wanted=None) -> Column:
     stripped = strip_whitespace(raw)
     fields = _FIELDS if wanted is None else tuple(
         dict.fromkeys([*(_SOURCE_FIELD[w] for w in wanted), "delete"]))
-    j = F.from_json(stripped, post_schema(fields), _JSON_OPTIONS)
+    j = parse_object(stripped, fields)
     kind = (F.when(is_blank(raw), "blank")
-            .when(j[_CORRUPT].isNotNull() | ~stripped.endswith("}"), "malformed")
+            .when(j.isNull(), "malformed")
             .when(j["delete"].isNotNull(), "notice")
             .otherwise("post"))
     return F.struct(kind.alias("kind"), j.alias("j"))

@@ -14,6 +14,7 @@ included, with ``try_divide`` so an empty table gives null.
 from __future__ import annotations
 
 import uuid
+import zlib
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from wordgap.operators.numbering import dense_index
 from wordgap.operators.relational import latest_per_key, range_join, rows_at_extreme, \
     rows_at_group_extreme
 from wordgap.session import job_dir
-from wordgap.sources.catalog import drop_external_table, replace_table
+from wordgap.sources.catalog import replace_table
 from wordgap.sources.files import read_csv, write_csv
 from wordgap.sources.results import materialize
 from wordgap.sources.tables import GAP_REPORTS, SIC_SECTIONS, read_table
@@ -260,8 +261,9 @@ def upsert_returns(spark: SparkSession, incoming: DataFrame, table: str, locatio
     """Merge returns into the current-returns table ``table``.
 
     The table is copy-on-write: the merged contents go to a new folder below
-    ``location`` and the catalog entry is recreated over it, so readers
-    never see a half-written table and earlier versions stay untouched.
+    ``location``, and the catalog entry is pointed there once they are written.
+    Readers never see a half-written table, a failed merge leaves the table as
+    it was, and earlier versions stay untouched.
     """
     if spark.catalog.tableExists(table):
         incoming = spark.table(table).unionByName(incoming.select(*spark.table(table).columns))
@@ -271,10 +273,15 @@ def upsert_returns(spark: SparkSession, incoming: DataFrame, table: str, locatio
 
 
 def latest_gap_reports(spark: SparkSession, tables_dir: str,
-                       table: str = "current_gap_returns") -> DataFrame:
-    """Upsert all returns into a fresh current-returns table and return it."""
+                       table: str | None = None) -> DataFrame:
+    """Merge all returns into the current-returns table of their folder and return it.
+
+    Returns that the table already holds stay unless a later one replaces them.
+    Without ``table``, its name is derived from the folder.
+    """
     location = job_dir(spark, "latest_gap_reports")
-    drop_external_table(spark, table)
+    folder = zlib.crc32(tables_dir.rstrip("/").encode())
+    table = table or f"current_gap_returns_{folder:08x}"
     return upsert_returns(spark, gap_reports(spark, tables_dir), table, location)
 
 

@@ -13,15 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordgap.functions.posts import (KEYWORDS, POST_FIELDS, TOTAL_LABEL, keyword_tokens, parse_raw,
-                                     post_columns, post_tokens, utc_day, utc_hour)
+from wordgap.functions.posts import (KEYWORDS, POST_FIELDS, TOTAL_LABEL, keyword_tokens,
+                                     parse_object, parse_raw, post_columns, post_tokens, utc_day,
+                                     utc_hour)
 from wordgap.functions.text import is_blank, space_pieces
 from wordgap.operators.relational import evaluate_once, top_k
 from wordgap.session import job_dir
-from wordgap.sources.catalog import drop_external_table, replace_table
+from wordgap.sources.catalog import point_table, replace_table
 from wordgap.sources.files import read_landing_lines, write_key_counts
 from wordgap.sources.results import materialize
-from wordgap.sources.tables import PRONOUN_LIST, TWEET_LINES, read_table
+from wordgap.sources.tables import PRONOUN_LIST, TWEET_ARCHIVE, TWEET_LINES, read_table
 
 
 LINE_KEY = ["source_file", "line_no", "received_at"]
@@ -57,6 +58,12 @@ def parse_posts(lines: DataFrame, wanted=POST_FIELDS) -> DataFrame:
         .select(*LINE_KEY, *wanted)
 
 
+def parse_objects(lines: DataFrame, wanted=POST_FIELDS) -> DataFrame:
+    """Typed rows for every line that is a JSON object, delete notices included."""
+    return classify_lines(lines, wanted).where(F.col("kind").isin("post", "notice")) \
+        .select(*LINE_KEY, *wanted)
+
+
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Lines that are not posts: ``blank``, ``malformed`` or ``notice``, raw unchanged."""
     return (classify_lines(lines, ()).where(F.col("kind") != "post")
@@ -81,9 +88,8 @@ def parse_tweets(spark: SparkSession, tables_dir: str, posts_table: str = "posts
     bad = written.where(F.col("kind") != "post").select(
         "source_file", "line_no", F.col("kind").alias("reason"), "raw")
     replace_table(spark, bad, quarantine_table, f"{run}/quarantine")
-    drop_external_table(spark, posts_table)
-    spark.catalog.createTable(posts_table, path=f"{run}/lines/kind=post", source="parquet")
-    return spark.table(posts_table).select(*POST_COLUMNS)
+    return point_table(spark, posts_table, f"{run}/lines/kind=post",
+                       classified.select(*POST_COLUMNS).schema)
 
 
 def read_post_files(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:
@@ -151,12 +157,13 @@ def load_raw_tweets(spark: SparkSession, tables_dir: str, table: str = "json_tab
 # ---------------------------------------------------------------- originals
 
 def original_posts(lines: DataFrame, extra=()) -> DataFrame:
-    """Original posts (no repost key) with string text, plus their tokens.
+    """Objects without a repost key and with string text, plus their tokens.
 
-    Lines that are blank, malformed, notices or lack text are skipped.
+    Lines that are blank or malformed, and objects that lack text, as delete
+    notices do, are skipped.
     ``extra`` names further post columns to keep.
     """
-    posts = parse_posts(lines, ("text", "is_repost", *extra))
+    posts = parse_objects(lines, ("text", "is_repost", *extra))
     return (posts.where(~F.col("is_repost") & F.col("text").isNotNull())
             .withColumn("tokens", post_tokens("text")))
 
@@ -196,14 +203,27 @@ def strict_keyword_counts(lines: DataFrame, keywords=KEYWORDS) -> DataFrame:
 
 
 def tweet_keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Strict keyword counts, written as ``word,n`` lines; any bad line fails the job."""
+    """Strict keyword counts of the checked archive; any bad line fails the job.
+
+    The counts are also written as ``word,n`` text lines.
+    """
     run = job_dir(spark, "tweet_keyword_counts")
-    counts = materialize(spark, strict_keyword_counts(raw_lines(spark, tables_dir)),
+    lines = read_table(spark, tables_dir, TWEET_ARCHIVE, spread=True).withColumn(
+        "received_at", F.lit(None).cast("timestamp"))
+    counts = materialize(spark, strict_keyword_counts(lines),
                          "tweet_keyword_counts", run_dir=run)
     write_key_counts(counts, f"{run}/text", "word", "n", ",")
     return counts
 
 
+def _skip_reason() -> Column:
+    """Why the lenient count skips a classified line; null for others and for blank lines."""
+    lacks_text = ~F.col("is_repost") & F.col("text").isNull()
+    return (F.when(F.col("kind") == "malformed", "malformed")
+            .when((F.col("kind") == "notice") & lacks_text, "notice")
+            .when((F.col("kind") == "post") & lacks_text, "no_text"))
+
+
 def skipped_lines(lines: DataFrame) -> DataFrame:
     """Lines the lenient count cannot read, with the reason.
 
@@ -212,11 +232,7 @@ def skipped_lines(lines: DataFrame) -> DataFrame:
     lines are skipped too, but they are not unreadable and stay out.
     """
     c = classify_lines(lines, ("text", "is_repost"))
-    kind = F.col("kind")
-    reason = (F.when(kind == "malformed", "malformed")
-              .when(kind == "notice", "notice")
-              .when((kind == "post") & ~F.col("is_repost") & F.col("text").isNull(), "no_text"))
-    return c.select("source_file", "line_no", "raw", reason.alias("reason")) \
+    return c.select("source_file", "line_no", "raw", _skip_reason().alias("reason")) \
         .where(F.col("reason").isNotNull())
 
 
@@ -225,75 +241,78 @@ def tweet_keyword_counts_lenient(spark: SparkSession, tables_dir: str,
     """Keyword counts skipping unreadable lines.
 
     The skipped lines go to the catalog table ``quarantine_table`` with their
-    reason, and the counts are also written as ``word,n`` text lines.
+    reason, and the counts are also written as ``word,n`` text lines.  Lines are
+    parsed once: skipped lines, and the keywords of originals, are written side
+    by side, and both results are read from there.
     """
     run = job_dir(spark, "tweet_keyword_counts_lenient")
-    lines = raw_lines(spark, tables_dir)
-    replace_table(spark, skipped_lines(lines), quarantine_table, f"{run}/quarantine")
-    counts = materialize(spark, count_keywords(original_posts(lines)),
-                         "tweet_keyword_counts_lenient", run_dir=run)
+    c = classify_lines(raw_lines(spark, tables_dir), ("text", "is_repost"))
+    reason = _skip_reason()
+    original = F.col("kind").isin("post", "notice") & ~F.col("is_repost") & F.col("text").isNotNull()
+    sorted_out = c.where(reason.isNotNull() | original).select(
+        "source_file", "line_no", F.when(reason.isNotNull(), F.col("raw")).alias("raw"),
+        reason.alias("reason"), F.when(original, keyword_tokens(post_tokens("text"))).alias("tokens"),
+        reason.isNotNull().alias("skipped"))
+    sorted_out.write.mode("error").partitionBy("skipped").parquet(f"{run}/lines")
+    point_table(spark, quarantine_table, f"{run}/lines/skipped=true",
+                sorted_out.select("source_file", "line_no", "raw", "reason").schema)
+    originals = spark.read.schema(sorted_out.schema).parquet(f"{run}/lines").where("not skipped")
+    counts = materialize(spark, count_keywords(originals), "tweet_keyword_counts_lenient",
+                         run_dir=run)
     write_key_counts(counts, f"{run}/text", "word", "n", ",")
     return counts
 
 
 def unique_tweet_keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lenient counts after reducing lines with the same integer id to the earliest."""
-    posts = parse_posts(raw_lines(spark, tables_dir), ("post_id", "text", "is_repost"))
+    posts = parse_objects(raw_lines(spark, tables_dir), ("post_id", "text", "is_repost"))
     unique = earliest_copy(posts, "post_id")
     originals = unique.where(~F.col("is_repost") & F.col("text").isNotNull()) \
         .withColumn("tokens", post_tokens("text"))
     return count_keywords(originals)
 
 
-# ---------------------------------------------------------------- SQL form
-
-KEYWORD_COUNT_SQL = """
-WITH fields AS (
-  SELECT get_json_object(json, '$.id') AS id,
-         get_json_object(json, '$.text') AS text,
-         get_json_object(json, '$.retweeted_status') AS retweet_status
-  FROM {raw_table}
-),
-tokens AS (
-  SELECT explode(split(lower(text), ' ', -1)) AS word
-  FROM fields
-  WHERE id IS NOT NULL AND text IS NOT NULL AND retweet_status IS NULL
-)
-SELECT word, count(*) AS count
-FROM tokens
-WHERE word IN (SELECT word FROM {lookup_table})
-GROUP BY word
+# ---------------------------------------------------------------- lookup table
+
+LOOKUP_COUNTS = """
+SELECT word, count
+FROM (SELECT piece AS word, count(*) AS count FROM {pieces} GROUP BY piece)
+LEFT SEMI JOIN {lookup} USING (word)
 """
 
 
+def complete_original_texts(raw: DataFrame, column: str = "json") -> DataFrame:
+    """The ``text`` of JSON objects with an id and a text but no repost value.
+
+    A missing field and a JSON null are alike here, so a repost key that holds
+    null doesn't make a repost.  Lines that aren't one JSON object are left out.
+    """
+    fields = ("id", "text", "retweeted_status")
+    found = raw.select(parse_object(F.col(column), fields).alias("j")).select(
+        F.inline(F.array(F.struct(*(F.try_variant_get(F.col("j")[name], "$", "string").alias(name)
+                                    for name in fields)))))
+    return found.where("id is not null and text is not null and retweeted_status is null"
+                       ).select("text")
+
+
 def tweet_keyword_counts_sql(spark: SparkSession, tables_dir: str,
                              raw_table: str = "json_table",
-                             lookup: str = "pronouns_list") -> DataFrame:
-    """Keyword counts in SQL over a recreated raw table and lookup table.
+                             lookup_table: str = "pronouns_list") -> DataFrame:
+    """Occurrences of lookup-table words in complete original posts.
 
-    ``get_json_object`` reads missing fields, JSON nulls and invalid lines
-    as null, so a repost key holding null is kept; text splits at single
-    spaces.  ``IN (subquery)`` plans as a broadcast left-semi join, so
-    repeated lookup rows never multiply counts.
+    The raw lines and the lookup words are loaded into catalog tables first.
+    Texts are lower-cased and split at single spaces; all pieces are counted,
+    and the counts of lookup words are kept, so repeated lookup rows never
+    multiply them.
     """
     run = job_dir(spark, "tweet_keyword_counts_sql")
     raw = raw_lines(spark, tables_dir).select(F.col("raw").alias("json"))
-    replace_table(spark, raw, raw_table, f"{run}/{raw_table}")
+    raw = replace_table(spark, raw, raw_table, f"{run}/{raw_table}")
     words = read_table(spark, tables_dir, PRONOUN_LIST).select("word")
-    replace_table(spark, words.coalesce(1), lookup, f"{run}/{lookup}")
-    return spark.sql(KEYWORD_COUNT_SQL.format(raw_table=raw_table, lookup_table=lookup))
-
-
-def space_split_keyword_counts(lines: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The same count as :data:`KEYWORD_COUNT_SQL`, with DataFrame calls."""
-    fields = lines.select(
-        F.get_json_object("raw", "$.id").alias("id"),
-        F.get_json_object("raw", "$.text").alias("text"),
-        F.get_json_object("raw", "$.retweeted_status").alias("rt"))
-    kept = fields.where(F.col("id").isNotNull() & F.col("text").isNotNull() & F.col("rt").isNull())
-    words = kept.select(F.explode(space_pieces(F.lower("text"))).alias("word"))
-    return (words.join(F.broadcast(lookup.select("word")), "word", "left_semi")
-            .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
+    lookup = replace_table(spark, words, lookup_table, f"{run}/{lookup_table}")
+    pieces = complete_original_texts(raw).select(
+        F.explode(space_pieces(F.lower("text"))).alias("piece"))
+    return spark.sql(LOOKUP_COUNTS, pieces=pieces, lookup=lookup)
 
 
 # ---------------------------------------------------------------- summaries

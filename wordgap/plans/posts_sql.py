@@ -22,9 +22,9 @@ def _typed(path: str, kind: str) -> str:
     return f"CASE WHEN json_type(j, '{path}') = 'VARCHAR' THEN json_extract_string(j, '{path}') END"
 
 
-CLASSIFIED = f"""
+_CLASSIFIED = f"""
 stripped AS (
-  SELECT source_file, line_no, received_at, raw, trim(raw, {WS_LITERAL}) AS s FROM tweet_lines),
+  SELECT source_file, line_no, received_at, raw, trim(raw, {WS_LITERAL}) AS s FROM lines),
 parsed AS (
   SELECT *, CASE WHEN json_valid(s) THEN s END AS j FROM stripped),
 classified AS (
@@ -34,8 +34,8 @@ classified AS (
          WHEN json_exists(j, '$.delete') THEN 'notice'
          ELSE 'post' END AS kind
   FROM parsed),
-posts AS (
-  SELECT source_file, line_no, received_at,
+objects AS (
+  SELECT source_file, line_no, received_at, kind,
     {_typed('$.id', 'int')} AS post_id,
     try_strptime({_typed('$.created_at', 'str')}, '%a %b %d %H:%M:%S %z %Y') AS created_at,
     {_typed('$.user.id', 'int')} AS user_id,
@@ -44,10 +44,13 @@ posts AS (
     {_typed('$.text', 'str')} AS text,
     json_exists(j, '$.retweeted_status') AS is_repost,
     {_typed('$.retweeted_status.id', 'int')} AS repost_of
-  FROM classified WHERE kind = 'post'),
+  FROM classified WHERE kind IN ('post', 'notice')),
+posts AS (SELECT * EXCLUDE (kind) FROM objects WHERE kind = 'post'),
 originals AS (
-  SELECT *, {tokens('lower(text)')} AS tokens FROM posts WHERE NOT is_repost AND text IS NOT NULL)
+  SELECT *, {tokens('lower(text)')} AS tokens FROM objects WHERE NOT is_repost AND text IS NOT NULL)
 """
+CLASSIFIED = f"lines AS (SELECT * FROM tweet_lines), {_CLASSIFIED}"
+ARCHIVED = f"lines AS (SELECT *, NULL::TIMESTAMP AS received_at FROM tweet_archive), {_CLASSIFIED}"
 
 PARSE_TWEETS_SQL = f"WITH {CLASSIFIED} SELECT * FROM posts"
 
@@ -76,6 +79,9 @@ SELECT {sel}'TotalCount' AS word, count(*)::BIGINT AS n FROM {originals} {grp} {
 """
 
 
+#: Right where every line is readable; the job fails where one isn't.
+TWEET_KEYWORD_COUNTS_SQL = f"WITH {ARCHIVED} {_keyword_counts('originals')}"
+
 TWEET_KEYWORD_COUNTS_LENIENT_SQL = f"WITH {CLASSIFIED} {_keyword_counts('originals')}"
 
 UNIQUE_TWEET_KEYWORD_COUNTS_SQL = f"""
@@ -84,10 +90,10 @@ firsts AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY post_id
                                  ORDER BY received_at, source_file, line_no) AS r
-    FROM posts WHERE post_id IS NOT NULL) WHERE r = 1),
+    FROM objects WHERE post_id IS NOT NULL) WHERE r = 1),
 unique_posts AS (
   SELECT source_file, line_no, text, is_repost FROM firsts
-  UNION ALL SELECT source_file, line_no, text, is_repost FROM posts WHERE post_id IS NULL),
+  UNION ALL SELECT source_file, line_no, text, is_repost FROM objects WHERE post_id IS NULL),
 unique_originals AS (
   SELECT *, {tokens('lower(text)')} AS tokens FROM unique_posts
   WHERE NOT is_repost AND text IS NOT NULL)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 TWEET_LINES = "tweet_lines"
+TWEET_ARCHIVE = "tweet_archive"
 BITEXT_LINES = "bitext_lines"
 GAP_REPORTS = "gap_reports"
 SIC_SECTIONS = "sic_sections"
