@@ -7,8 +7,9 @@ import datetime as dt
 from tests.oracle import normalise
 from wordgap.plans import posts
 from wordgap.streaming import posts as stream_posts
-from wordgap.streaming.sinks import batch_writer, read_changelog
+from wordgap.streaming.sinks import batch_writer, current_values, read_changelog
 
+COUNTS = "word string, n bigint"
 LINES = "source_file string, line_no bigint, received_at timestamp, raw string"
 
 
@@ -45,7 +46,7 @@ def test_keyword_stream_survives_restart(spark, tmp_path):
 
 def test_replayed_batch_counts_once(spark, tmp_path):
     root = str(tmp_path / "log")
-    write = batch_writer(root)
+    write = batch_writer(root, ["word"])
     batch = spark.createDataFrame([("han", 2)], "word string, n bigint")
     write(batch, 0)
     write(batch, 0)
@@ -54,6 +55,31 @@ def test_replayed_batch_counts_once(spark, tmp_path):
     assert sorted((r.batch_id, r.n) for r in rows) == [(0, 2), (1, 5)]
 
 
+def test_half_written_attempts_are_not_read(spark, tmp_path):
+    root = str(tmp_path / "log")
+    counts = spark.createDataFrame([("han", 2), ("hon", 3)], COUNTS)
+    batch_writer(root, ["word"])(counts, 0)
+    # Made-up leavings of a task that died: some rows of the batch, under the first name.
+    counts.limit(1).write.parquet(f"{root}/rows/epoch=0/batch_id=0/attempt=0")
+    counts.write.parquet(f"{root}/rows/epoch=0/batch_id=1/attempt=0")
+    rows = read_changelog(spark, root, COUNTS).collect()
+    assert sorted((r.batch_id, r.word, r.n) for r in rows) == [(0, "han", 2), (0, "hon", 3)]
+
+
+def test_readers_need_only_the_latest_epoch(spark, tmp_path):
+    root = str(tmp_path / "log")
+    expected = {}
+    for batch_id in range(8):
+        changed = {f"w{batch_id % 5}": batch_id, "every": batch_id}
+        expected |= changed
+        # Each batch starts a writer of its own, as after a restart.
+        batch_writer(root, ["word"], batches_per_epoch=3)(
+            spark.createDataFrame(list(changed.items()), COUNTS), batch_id)
+        values = current_values(spark, root, COUNTS, ["word"]).collect()
+        assert {r.word: r.n for r in values} == expected
+    assert {r.epoch for r in read_changelog(spark, root, COUNTS).collect()} == {2}
+
+
 def test_ingest_stream_equals_batch_parse(spark, tmp_path, make_tables):
     # Made-up lines: two posts and a delete notice.
     folder = make_tables(tweet_lines=([

@@ -23,8 +23,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--master", help="start a session with this master, e.g. local[8]")
+    parser.add_argument("--checkpoint-dir", help="folder that all executors share, for results "
+                        "and checkpoints; the default is the session's spark.checkpoint.dir")
     args = parser.parse_args(argv)
-    spark = local_session(args.master) if args.master else SparkSession.builder.getOrCreate()
+    if args.master:
+        spark = local_session(args.master, checkpoint_dir=args.checkpoint_dir)
+    else:
+        spark = SparkSession.builder.getOrCreate()
+        if args.checkpoint_dir:
+            spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     result = JOBS[args.job](spark, args.tables_dir)
     if args.out:
         result.write.mode("error").parquet(args.out)

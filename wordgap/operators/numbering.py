@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordgap.session import checkpointed
+
 _PID = "_wg_pid"
 _LOCAL = "_wg_local"
 
@@ -48,7 +50,7 @@ def dense_index(df: DataFrame, order: list[Column | str], index_col: str = "row_
     spark = df.sparkSession
     n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                               -(-df.count() // rows_per_range))
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    ranged = checkpointed(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys))
     located = ranged.select(
         "*",
         F.spark_partition_id().alias(_PID),

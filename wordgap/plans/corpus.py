@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordgap.functions.text import (NARROW_PUNCTUATION, WIDE_PUNCTUATION, ascii_tokens,
@@ -19,8 +19,8 @@ from wordgap.functions.text import (NARROW_PUNCTUATION, WIDE_PUNCTUATION, ascii_
 from wordgap.operators.numbering import dense_index
 from wordgap.operators.relational import top_k_per_group
 from wordgap.operators.sketches import frequent_items
-from wordgap.session import job_dir
-from wordgap.sources.files import write_key_counts
+from wordgap.session import checkpointed, job_dir
+from wordgap.sources.files import read_numbered_lines, write_key_counts
 from wordgap.sources.results import materialize
 from wordgap.sources.tables import BITEXT_LINES, read_table
 
@@ -154,6 +154,22 @@ def number_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return number_corpus_lines(lines).select("lang", "path", "pos", "line_no")
 
 
+def import_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a corpus of plain text files and number its lines.
+
+    ``folder`` holds files below ``lang=<language>/path=<file name>``.  ``pos``
+    is a line's number in its file, ``line_no`` its number within the language
+    with the files taken in the order of their paths.  Empty lines count.
+    """
+    lines = read_numbered_lines(spark, folder, per_file=True, named_by=["lang", "path"])
+    files = lines.groupBy("lang", "path").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("lang").orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.select("lang", "path", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+    return lines.join(files, ["lang", "path"]).select(
+        "lang", "path", F.col("line_no").alias("pos"),
+        (F.col("first") + F.col("line_no")).alias("line_no"), "line")
+
+
 # ---------------------------------------------------------------- approximate
 
 def approx_top_words(spark: SparkSession, tables_dir: str, support: float = 0.001,
@@ -170,8 +186,8 @@ def approx_top_words(spark: SparkSession, tables_dir: str, support: float = 0.00
     # The merged summaries are small (capacity rows per partition and
     # language), so they are checkpointed and read twice: once for the
     # per-language token totals, once for the estimates.
-    summary = frequent_items(words, "lang", "word", error * 0.999, with_totals=True) \
-        .checkpoint(eager=True)
+    summary = checkpointed(
+        frequent_items(words, "lang", "word", error * 0.999, with_totals=True))
     totals = summary.where(F.col("word").isNull()).select("lang", F.col("est").alias("_n"))
     est = summary.where(F.col("word").isNotNull())
     return (est.join(F.broadcast(totals), "lang")

@@ -127,23 +127,16 @@ def summarize_gaps(df: DataFrame, metrics) -> DataFrame:
             F.sum(F.abs(m)).alias(f"{metric}_abs_total"),
             F.count_if(m < 0).alias(f"{metric}_negative"),
         ]
-    wide = df.agg(*aggs)
-    rows = []
-    for metric, _ in metrics:
-        n = F.col("n_rows")
-        rows.append(wide.select(
-            F.lit(metric).alias("metric"), n.alias("n_rows"),
-            F.col(f"{metric}_n_null").alias("n_null"),
-            F.col(f"{metric}_max_abs").alias("max_abs"),
-            F.col(f"{metric}_min_abs").alias("min_abs"),
-            F.col(f"{metric}_min_nonzero_abs").alias("min_nonzero_abs"),
-            F.col(f"{metric}_abs_total").alias("abs_total"),
-            F.try_divide(F.col(f"{metric}_abs_total"), n.cast("double")).alias("overall_average"),
-            F.try_divide(F.col(f"{metric}_negative") * F.lit(100.0), n).alias("negative_percentage")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    n = F.col("n_rows")
+    figures = [F.struct(
+        F.lit(metric).alias("metric"), n.alias("n_rows"),
+        *(F.col(f"{metric}_{name}").alias(name)
+          for name in ("n_null", "max_abs", "min_abs", "min_nonzero_abs", "abs_total")),
+        F.try_divide(F.col(f"{metric}_abs_total"), n.cast("double")).alias("overall_average"),
+        F.try_divide(F.col(f"{metric}_negative") * F.lit(100.0), n).alias("negative_percentage"))
+        for metric, _ in metrics]
+    # One row of aggregates turns into one row per metric, so the table is read once.
+    return df.agg(*aggs).select(F.inline(F.array(*figures)))
 
 
 # ---------------------------------------------------------------- sectors

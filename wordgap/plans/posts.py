@@ -20,7 +20,7 @@ from wordgap.functions.text import is_blank, space_pieces
 from wordgap.operators.relational import evaluate_once, top_k
 from wordgap.session import job_dir
 from wordgap.sources.catalog import point_table, replace_table
-from wordgap.sources.files import read_landing_lines, write_key_counts
+from wordgap.sources.files import read_landing_lines, read_numbered_lines, write_key_counts
 from wordgap.sources.results import materialize
 from wordgap.sources.tables import PRONOUN_LIST, TWEET_ARCHIVE, TWEET_LINES, read_table
 
@@ -92,6 +92,28 @@ def parse_tweets(spark: SparkSession, tables_dir: str, posts_table: str = "posts
                        classified.select(*POST_COLUMNS).schema)
 
 
+def import_posts(spark: SparkSession, folder: str,
+                 quarantine_table: str = "imported_quarantine") -> DataFrame:
+    """Read raw post files below ``source_file=<name>`` into typed posts.
+
+    A line's number counts from 0 within its file, blank lines included.  Lines
+    that aren't posts go to the catalog table ``quarantine_table`` with their
+    reason.  The files are read and parsed once.
+    """
+    run = job_dir(spark, "import_posts")
+    lines = (read_numbered_lines(spark, folder, per_file=True, named_by=["source_file"])
+             .withColumnRenamed("line", "raw").withColumn("received_at", F.lit(None).cast("timestamp")))
+    columns = [c for c in POST_COLUMNS if c != "received_at"]
+    classified = classify_lines(lines).select(
+        *columns, F.when(F.col("kind") != "post", F.col("raw")).alias("raw"), "kind")
+    classified.write.mode("error").partitionBy("kind").parquet(f"{run}/lines")
+    written = spark.read.schema(classified.schema).parquet(f"{run}/lines")
+    bad = written.where(F.col("kind") != "post").select(
+        "source_file", "line_no", F.col("kind").alias("reason"), "raw")
+    replace_table(spark, bad, quarantine_table, f"{run}/quarantine")
+    return written.where(F.col("kind") == "post").select(*columns)
+
+
 def read_post_files(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:
     """Landing files of JSON lines as ``(raw, id, text)`` rows of their objects.
 

@@ -2,17 +2,15 @@
 
 Jobs that must write (result folders, tables, checkpoints, stream progress)
 write below the shared folder that the cluster names in
-``spark.checkpoint.dir``.  The library reads that setting from the session.
-Only a single-machine (``local``) session without the setting gets a fresh
-folder of its own; on a cluster a missing setting is an error.
+``spark.checkpoint.dir``.  The library reads that setting from the session, and
+a missing setting is an error.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -20,9 +18,8 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Falls back to the directory given to ``SparkContext.setCheckpointDir``.
-    On a cluster, raises when neither is configured, because a machine-local
-    folder would silently break there.
+    Falls back to the directory given to ``SparkContext.setCheckpointDir``, and
+    raises when neither is configured.
     """
     sc = spark.sparkContext
     value = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
@@ -30,13 +27,8 @@ def shared_root(spark: SparkSession) -> str:
         sc.setCheckpointDir(value)
     value = value or sc.getCheckpointDir()
     if not value:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set: configure a shared folder "
-                "(for example on HDFS or object storage) for results and checkpoints")
-        # A single-machine session: its own fresh folder is shared by every task.
-        value = tempfile.mkdtemp(prefix="wordgap-")
-        sc.setCheckpointDir(value)
+        raise RuntimeError("spark.checkpoint.dir is not set: name a folder there that all "
+                           "executors share, for results and checkpoints")
     return value.rstrip("/")
 
 
@@ -45,6 +37,12 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{shared_root(spark)}/wordgap/{job}/{run_id or uuid.uuid4().hex}"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read from there, its lineage cut."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def local_session(master: str = "local[8]", shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None, **conf: str) -> SparkSession:
     """A session tuned for development on one machine.

@@ -1,37 +1,27 @@
 """Streaming upsert of pay-gap returns into the current-returns table.
 
-Returns arrive in any order.  A stateful ``groupBy(employer_id, due_date)``
-keeps, per key, the greatest row by (date_submitted, then every other
-column) -- the same pick as the batch merge in :mod:`wordgap.plans.paygap`,
-so identical copies collapse and a replay changes nothing.  Changed keys go
-to an exactly-once changelog; the table is the latest row per key.
+Returns arrive in any order.  Each micro-batch is merged into the table by the
+rule of the batch job in :mod:`wordgap.plans.paygap`: the latest submission of a
+key wins, and equal copies are one.  Merging the same returns again changes
+nothing, so a batch that is run again after a failure is harmless, and the
+stream keeps no state but its progress.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wordgap.plans.paygap import RETURN_KEY
-from wordgap.streaming.sinks import batch_writer, current_values
+from wordgap.plans.paygap import upsert_returns
 
 
-def start_returns_upsert(returns: DataFrame, sink: str, checkpoint: str,
+def start_returns_upsert(returns: DataFrame, table: str, location: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Start the streaming merge of arriving returns into the current returns."""
-    rest = [c for c in returns.columns if c not in RETURN_KEY and c != "date_submitted"]
-    best = F.max(F.struct("date_submitted", *rest)).alias("_best")
-    current = returns.groupBy(*RETURN_KEY).agg(best)
-    out = current.select(*RETURN_KEY, "_best.*")
-    writer = (out.writeStream.outputMode("update").foreachBatch(batch_writer(sink))
-              .option("checkpointLocation", checkpoint))
+    """Start merging arriving returns into the catalog table ``table`` below ``location``."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        upsert_returns(batch.sparkSession, batch, table, location)
+
+    writer = returns.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
-
-
-def current_returns_table(spark: SparkSession, sink: str, schema: str,
-                          columns: list[str]) -> DataFrame:
-    """The current returns, columns in ``columns`` order."""
-    return current_values(spark, sink, schema, RETURN_KEY).select(*columns)

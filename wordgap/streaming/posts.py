@@ -37,7 +37,7 @@ def start_keyword_counts(lines: DataFrame, sink: str, checkpoint: str,
     exactly-once changelog (see :mod:`wordgap.streaming.sinks`).
     """
     counts = count_keywords(original_posts(lines))
-    writer = (counts.writeStream.outputMode("update").foreachBatch(batch_writer(sink))
+    writer = (counts.writeStream.outputMode("update").foreachBatch(batch_writer(sink, ["word"]))
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
 
@@ -70,7 +70,8 @@ def start_hourly_keyword_counts(lines: DataFrame, sink: str, checkpoint: str,
     originals = original_posts(lines, ("created_at",)).where(F.col("created_at").isNotNull()) \
         .withColumn("window_start", utc_hour("created_at"))
     counts = count_keywords(originals, by=["window_start"])
-    writer = (counts.writeStream.outputMode("update").foreachBatch(batch_writer(sink))
+    writer = (counts.writeStream.outputMode("update").foreachBatch(
+                  batch_writer(sink, ["window_start", "word"]))
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
 
