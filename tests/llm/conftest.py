@@ -22,7 +22,8 @@ def odd_texts() -> list[tuple[int | None, str | None]]:
     shared = prose(1, 60)
     rows = [(i, prose(100 + i, 5 + 7 * i)) for i in range(12)]
     return rows + [
-        (20, shared), (21, shared), (22, f"{prose(2, 30)} {shared}"), (23, f"{shared}\n {prose(3, 9)} "),
+        (20, shared), (21, shared), (22, f"{prose(2, 30)} {shared}"),
+        (23, f"{shared}\n {prose(3, 9)} "),
         (24, shared.upper()), (25, None), (26, ""), (27, " \t\n"), (28, "one two"), (28, "one two"),
         (None, shared), (None, None), (29, prose(4, 30_000)), (30, "é ü 日本 😀 \x00 x"),
         (31, "same " * 400), (32, "x" * 5000),

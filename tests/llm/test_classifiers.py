@@ -88,7 +88,8 @@ def site_docs() -> list[tuple]:
         good = rng.random() < {0: 0.1, 1: 0.5}.get(i % 6, 0.95) * (
             0.2 if (i % 6, section) == (5, "part1") else 1)
         text = prose(i, 80)
-        rows.append((i, text if good else text.upper().replace(" ", "!! "), section, site, int(good)))
+        text = text if good else text.upper().replace(" ", "!! ")
+        rows.append((i, text, section, site, int(good)))
     return rows
 
 

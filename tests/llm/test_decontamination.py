@@ -37,7 +37,8 @@ def test_leaks_are_found_in_any_order(spark, items, monkeypatch, block_bytes):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
     docs = spark.createDataFrame(list(leaking_docs().items()), "doc_id long, text string")
     rows = find_leaks(docs, items).collect()
-    assert sorted((row.doc_id, -1 if row.item_id is None else row.item_id, row.coverage) for row in rows) == [
+    assert sorted((row.doc_id, -1 if row.item_id is None else row.item_id, row.coverage)
+                  for row in rows) == [
         (1, 0, 1.0), (2, 1, 1.0), (3, 2, 1.0), (6, -1, 1.0)]
     tiles = {row.doc_id: row.tiles for row in rows}
     assert [tile.length for tile in tiles[1]] == [30]
@@ -56,7 +57,8 @@ def greedy_tiles(item: list, doc: list, shortest: int) -> int:
         for i in range(len(item)):
             for d in range(len(doc)):
                 n = 0
-                while i + n < len(item) and d + n < len(doc) and item[i + n] == doc[d + n] is not None:
+                while (i + n < len(item) and d + n < len(doc)
+                       and item[i + n] == doc[d + n] is not None):
                     n += 1
                 best = max(best, (n, -i, -d))
         n, i, d = best[0], -best[1], -best[2]

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordgap.llm.id_slices import LAST_ID, text_bytes, with_slices
+from wordgap.llm.minhash import hash_functions, minima
 from wordgap.llm.words import mix, slices
 from wordgap.sources.tables import read_table
 
@@ -28,11 +29,7 @@ BANDS = PERMUTATIONS // 4
 MAX_RANGES = 10_000
 RANGE_BYTES = 8 << 20
 
-_rng = np.random.default_rng(77)
-_FACTORS = _rng.integers(0, 2**31, PERMUTATIONS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_TERMS = _rng.integers(0, 2**32, PERMUTATIONS, dtype=np.uint32)
-#: Shingles hashed at a time, few enough to stay in a processor's cache.
-_BLOCK = 1 << 14
+_FUNCTIONS = hash_functions(PERMUTATIONS, seed=77)
 
 
 def text_shingles(text: str) -> np.ndarray:
@@ -44,13 +41,7 @@ def text_shingles(text: str) -> np.ndarray:
 
 def fingerprint(text: str) -> np.ndarray:
     """The low bits of the least value of each hash function over a text's shingles."""
-    shingles = text_shingles(text)
-    least = np.full(PERMUTATIONS, 2**32 - 1, np.uint32)
-    for at in range(0, len(shingles), _BLOCK):
-        part = shingles[at:at + _BLOCK]
-        found = [(part * factor + term).min() for factor, term in zip(_FACTORS, _TERMS)]
-        least = np.minimum(least, found)
-    return least.astype("<u2")
+    return minima(text_shingles(text), _FUNCTIONS).astype("<u2")
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:

@@ -87,7 +87,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands.append(mix(keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
-             pa.array(bands, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "digest", "bands"])
+             pa.array(bands, pa.list_(pa.int64()))],
+            names=["doc_id", "n_shingles", "digest", "bands"])
 
 
 def _candidate_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
