@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from wordgap.plans import bitext, corpus, partials, paygap, posts
+from wordgap.plans import bitext, corpus, partials, paygap, posts, reposts
 
 JOBS = {
     "first_letter_counts": corpus.first_letter_counts,
@@ -24,6 +24,7 @@ JOBS = {
     "translation_pair_counts": bitext.translation_pair_counts,
     "best_translation_per_word": bitext.best_translation_per_word,
     "translation_report_lines": bitext.translation_report_lines,
+    "translation_memory": bitext.translation_memory,
     "word_translation_probabilities": bitext.word_translation_probabilities,
     "largest_gap_employers": paygap.largest_gap_employers,
     "smallest_gap_employers": paygap.smallest_gap_employers,
@@ -37,6 +38,7 @@ JOBS = {
     "sector_gap_totals": paygap.sector_gap_totals,
     "sector_gap_ranking": paygap.sector_gap_ranking,
     "latest_gap_reports": paygap.latest_gap_reports,
+    "gap_report_history": paygap.gap_report_history,
     "sector_gap_by_year": paygap.sector_gap_by_year,
     "employer_gap_change": paygap.employer_gap_change,
     "employer_row_index": paygap.employer_row_index,
@@ -58,6 +60,9 @@ JOBS = {
     "keyword_counts_per_day": posts.keyword_counts_per_day,
     "keyword_users": posts.keyword_users,
     "keyword_post_counts": posts.keyword_post_counts,
+    "pronoun_next_words": posts.pronoun_next_words,
+    "repost_reach": reposts.repost_reach,
+    "repost_influence": reposts.repost_influence,
     "post_volume_hourly": posts.post_volume_hourly,
     "arrival_lag_summary": posts.arrival_lag_summary,
     "merge_partial_counts": partials.merge_partial_counts,

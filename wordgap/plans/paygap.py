@@ -278,6 +278,37 @@ def latest_gap_reports(spark: SparkSession, tables_dir: str,
     return upsert_returns(spark, gap_reports(spark, tables_dir), table, location)
 
 
+def return_versions(returns: DataFrame) -> DataFrame:
+    """Every version of each return, with its period and its change from the one before."""
+    rest = [c for c in returns.columns if c not in (*RETURN_KEY, "date_submitted")]
+    versions = Window.partitionBy(*RETURN_KEY).orderBy(
+        F.col("date_submitted").asc_nulls_first(), *(F.col(c).asc_nulls_first() for c in rest))
+    following = F.lead("date_submitted").over(versions)
+    number = F.row_number().over(versions)
+    latest = F.lead(F.lit(1)).over(versions).isNull()
+    return returns.distinct().select(
+        *RETURN_KEY, number.alias("version"), F.col("date_submitted").alias("valid_from"),
+        following.alias("valid_to"), latest.alias("is_current"),
+        F.col(MEAN).alias("mean_gap"), F.col(MEDIAN).alias("median_gap"),
+        (F.col(MEAN) - F.lag(MEAN).over(versions)).alias("mean_change"),
+        (F.col(MEDIAN) - F.lag(MEDIAN).over(versions)).alias("median_change"))
+
+
+def gap_report_history(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Merge all returns into the history table of their folder; return every version.
+
+    The table keeps each distinct return once, whatever the order and number of
+    loads.  Without ``table``, its name is derived from the folder.
+    """
+    folder = zlib.crc32(tables_dir.rstrip("/").encode())
+    table = table or f"gap_return_history_{folder:08x}"
+    returns = gap_reports(spark, tables_dir)
+    if spark.catalog.tableExists(table):
+        returns = spark.table(table).unionByName(returns.select(*spark.table(table).columns))
+    location = f"{job_dir(spark, 'gap_report_history')}/{table}"
+    return return_versions(replace_table(spark, returns.distinct(), table, location))
+
+
 def reporting_year(due_date: Column | str) -> Column:
     """The year before the (UTC) year of the due date."""
     return (F.year(utc_day(due_date)) - 1).cast("int")

@@ -365,6 +365,28 @@ def keyword_users(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.size(keyword_tokens("tokens"))).cast("long").alias("n_keywords"))
 
 
+def pronoun_next_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which words follow each keyword in original posts, and how typical they are of it.
+
+    ``share`` is the pair's part of all pairs of the keyword, and ``lift``
+    compares it with the word's part of all pairs.
+    """
+    last = F.greatest(F.size("tokens") - 1, F.lit(0))
+    neighbours = F.arrays_zip(F.slice("tokens", 1, last).alias("keyword"),
+                              F.slice("tokens", 2, last).alias("next_word"))
+    pairs = original_posts(raw_lines(spark, tables_dir)).select(F.inline(F.filter(
+        neighbours, lambda pair: pair["keyword"].isin(*KEYWORDS))))
+    counts = pairs.groupBy("keyword", "next_word").agg(F.count(F.lit(1)).alias("n"))
+    # One row per keyword, so at most as many as there are keywords.
+    totals = counts.groupBy("keyword").agg(F.sum("n").alias("of_keyword")).withColumn(
+        "of_all", F.sum("of_keyword").over(Window.partitionBy()))
+    of_word = F.sum("n").over(Window.partitionBy("next_word"))
+    share = F.col("n") / F.col("of_keyword")
+    return counts.withColumn("of_word", of_word).join(F.broadcast(totals), "keyword").select(
+        "keyword", "next_word", "n", share.alias("share"),
+        (share / (F.col("of_word") / F.col("of_all"))).alias("lift"))
+
+
 def keyword_post_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per keyword, the original posts holding it at least once."""
     originals = original_posts(raw_lines(spark, tables_dir))
