@@ -37,7 +37,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """Cut passages of 13 words and more that an earlier document has; no document goes."""
     left = remove_repeated_passages(docs)
     if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+        kind = docs.schema["n_chars"].dataType
+        left = left.withColumn("n_chars", F.char_length("text").cast(kind))
     return left.select(docs.columns)
 
 
