@@ -40,7 +40,7 @@ def test_lenient_counts_and_quarantine_are_written(spark):
     counts = {r.word: r.n for r in posts.tweet_keyword_counts_lenient(spark, tables_dir("odd")).collect()}
     run = _latest_run(spark, "tweet_keyword_counts_lenient")
     assert sorted(_lines(os.path.join(run, "text"))) == sorted(f"{w},{n}" for w, n in counts.items())
-    quarantine = spark.read.parquet(os.path.join(run, "quarantine")).collect()
+    quarantine = spark.table("skipped_post_lines").collect()
     assert quarantine and {r.reason for r in quarantine} <= {"malformed", "notice", "no_text"}
 
 
