@@ -49,6 +49,19 @@ def test_leaks_are_found_in_any_order(spark, items, monkeypatch, block_bytes):
     assert sorted(row.doc_id for row in without_leaks(docs, items).collect()) == [4, 5]
 
 
+def test_repetitive_items_are_found(spark):
+    """Made-up items whose few seeds repeat: a series, a grid and a refrain."""
+    texts = ["0 1 " * 20, "x o x x " * 12, f"{'la la la oh ' * 9} {prose(7, 8)}"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"{prose(20 + i, 30)} {text} {prose(30 + i, 30)}")
+                                  for i, text in enumerate(texts)] + [(9, "0 1 0 1 0 1 2")],
+                                 "doc_id long, text string")
+    rows = find_leaks(docs, items).collect()
+    assert sorted((row.doc_id, row.item_id, row.coverage) for row in rows) == [
+        (0, 0, 1.0), (1, 1, 1.0), (2, 2, 1.0)]
+    assert [row.doc_id for row in without_leaks(docs, items).collect()] == [9]
+
+
 def greedy_tiles(item: list, doc: list, shortest: int) -> int:
     """Words covered when the longest common run of unmarked words is marked again and again."""
     item, doc, covered = list(item), list(doc), 0

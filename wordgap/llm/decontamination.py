@@ -82,7 +82,8 @@ class _Benchmark:
         words = words_of(pa.array(texts, pa.large_string()), fold_case=True, plain=True)
         self.ids = item_ids
         self.items = [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
-        seeds = [np.unique(shingle_hashes(item, SEED_WORDS)) for item in self.items]
+        # A seed is listed once for each place in an item, so that repeats count.
+        seeds = [shingle_hashes(item, SEED_WORDS) for item in self.items]
         owners = np.repeat(np.arange(len(seeds)), [len(x) for x in seeds])
         seeds = np.concatenate([np.zeros(0, np.uint64), *seeds])
         order = np.argsort(seeds, kind="stable")
@@ -105,9 +106,9 @@ class _Benchmark:
         # Words under no seed can't match; one word between two passages keeps them apart.
         near = np.unique((starts[:, None] + np.arange(SEED_WORDS + 1)).ravel())
         near = near[near < len(doc)]
-        for owner, n_seeds in zip(*np.unique(owners, return_counts=True)):
+        for owner, n_places in zip(*np.unique(owners, return_counts=True)):
             item = self.items[owner]
-            if n_seeds * SEED_WORDS < least * len(item):
+            if n_places * SEED_WORDS < least * len(item):
                 continue
             tiles = string_tiles(item, doc[near])
             matched = sum(tile.length for tile in tiles)
