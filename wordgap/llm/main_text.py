@@ -51,6 +51,22 @@ BLOCK_ELEMENTS = frozenset(
 _WHOLE_PAGE = frozenset(("html", "body", "main"))
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
+#: Elements that end a paragraph whose end tag is left out.
+_PARAGRAPH_ENDS = BLOCK_ELEMENTS - frozenset(
+    "audio body button canvas head html iframe legend noscript object select svg template textarea "
+    "title video".split())
+#: Open elements that a start tag ends, as their end tags may be left out.
+_ENDED_BY = {name: ("p",) for name in _PARAGRAPH_ENDS} | {
+    "li": ("li", "p"), "dt": ("dt", "dd", "p"), "dd": ("dt", "dd", "p"), "td": ("td", "th"),
+    "th": ("td", "th"), "tr": ("tr", "caption"), "tbody": ("thead", "tbody", "tfoot", "caption"),
+    "thead": ("tbody", "caption"), "tfoot": ("thead", "tbody", "caption")}
+_TABLE_PARTS = frozenset("table caption thead tbody tfoot tr td th".split())
+_CELLS = frozenset("table caption td th button object template".split())
+#: Elements that an end tag doesn't reach out of: for parts of tables, items of lists, other
+#: blocks, and elements within a line.
+_WALLS = (frozenset(("table",)), _CELLS | frozenset("ul ol dl menu".split()), _CELLS,
+          BLOCK_ELEMENTS)
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.I | re.S)
@@ -95,23 +111,59 @@ def _marks(name: str, attributes: str) -> tuple[bool, bool]:
     return not parts.isdisjoint(FURNITURE_WORDS), article
 
 
+def _wall(name: str) -> int:
+    """Which of ``_WALLS`` holds for an element."""
+    if name in _TABLE_PARTS:
+        return 0
+    if name in ("li", "dt", "dd"):
+        return 1
+    return 2 if name in BLOCK_ELEMENTS else 3
+
+
+class _OpenElements:
+    """The elements that are open at a place of a page, outermost first."""
+
+    def __init__(self):
+        self.names: list[str] = []
+        self._places: dict[str, list[int]] = {}
+        self._walls = [(0,) * len(_WALLS)]
+
+    def start(self, name: str) -> None:
+        place = len(self.names)
+        self._walls.append(tuple(place if name in wall else outer
+                                 for wall, outer in zip(_WALLS, self._walls[-1])))
+        self._places.setdefault(name, []).append(place)
+        self.names.append(name)
+
+    def end(self, name: str) -> None:
+        """End the innermost element of a name, and all that are open in it."""
+        places = self._places.get(name)
+        if not places or places[-1] < self._walls[-1][_wall(name)]:
+            return
+        for _ in range(len(self.names) - places[-1]):
+            self._places[self.names.pop()].pop()
+            self._walls.pop()
+
+
 def page_blocks(page: str) -> Iterator[Block]:
     """The blocks of a page in order, empty ones left out.
 
     Character references are decoded, and white space becomes single spaces.
-    An element that is never closed ends where its parent does, at the latest
-    where an article begins or the page ends.
+    An element that is never closed ends where its parent does, or at a tag that
+    implies its end, such as the next ``p`` for a ``p``.  Page furniture ends at
+    the latest where an article begins.
     """
     parts: list[str] = []
     tags: list[str] = []
-    dropped, article = ["", 0], ["", 0]
+    opened, article = _OpenElements(), ["", 0]
+    dropped: int | None = None  # the place of the dropped element among the open ones
     at = 0
 
     def block() -> Iterator[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield Block(text, tuple(tags), article[1] > 0, dropped[1] > 0)
+            yield Block(text, tuple(tags), article[1] > 0, dropped is not None)
             tags.clear()
 
     for token in _TOKEN.finditer(page):
@@ -126,18 +178,28 @@ def page_blocks(page: str) -> Iterator[Block]:
             parts.append(" ")
         tags.append(name)
         closes = bool(token[2])
+        for ended in (name,) if closes else _ENDED_BY.get(name, ()):
+            opened.end(ended)
+        if dropped is not None and len(opened.names) <= dropped:
+            yield from block()
+            dropped = None
         if name in _VOID or token[4].endswith("/"):
             continue
-        if not closes and name in ("article", "main") and not _marks(name, token[4])[0]:
-            dropped = ["", 0]
-        for state, which in ((dropped, 0), (article, 1)):
-            if state[0] == name:
-                state[1] += -1 if closes else 1
-                if not state[1]:
-                    state[0] = ""
-            elif not state[1] and not closes and _marks(name, token[4])[which]:
+        furniture, marked = (False, False) if closes else _marks(name, token[4])
+        if not closes:
+            if name in ("article", "main") and not furniture:
+                dropped = None
+            if dropped is None and furniture:
                 yield from block()
-                state[:] = [name, 1]
+                dropped = len(opened.names)
+            opened.start(name)
+        if article[0] == name:
+            article[1] += -1 if closes else 1
+            if not article[1]:
+                article[0] = ""
+        elif not article[1] and marked:
+            yield from block()
+            article[:] = [name, 1]
     parts.append(page[at:])
     yield from block()
 
