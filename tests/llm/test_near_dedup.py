@@ -11,7 +11,8 @@ import pytest
 from tests.llm.conftest import odd_texts, prose
 from wordgap.llm import near_dedup
 from wordgap.llm.components import connected_components
-from wordgap.llm.near_dedup import near_duplicate_groups, without_near_duplicates
+from wordgap.llm.near_dedup import (bands_and_rows, near_duplicate_groups,
+                                    without_near_duplicates)
 
 
 def shingles(text: str | None) -> frozenset:
@@ -20,14 +21,14 @@ def shingles(text: str | None) -> frozenset:
     return frozenset(runs or ({tuple(words)} if words else ()))
 
 
-def expected_groups(docs: list[tuple]) -> Counter:
+def expected_groups(docs: list[tuple], least_percent: int = 85) -> Counter:
     """By comparing every pair; a row is (doc_id, n_shingles, component_id, kept)."""
     sets = [(doc_id, shingles(text)) for doc_id, text in docs]
     group = {doc_id: doc_id for doc_id, _ in sets if doc_id is not None}
     for a, one in sets:
         for b, two in sets:
             if a is not None and b is not None and a < b and one and \
-                    100 * len(one & two) >= 85 * len(one | two):
+                    100 * len(one & two) >= least_percent * len(one | two):
                 low, high = sorted((group[a], group[b]))
                 group = {k: low if v == high else v for k, v in group.items()}
     return Counter((doc_id, len(own), group.get(doc_id), doc_id is None or group[doc_id] == doc_id)
@@ -76,6 +77,28 @@ def test_kept_documents_have_their_own_columns(odd_docs):
     assert sum(row.doc_id == 28 for row in rows) == 1
 
 
+def test_copies_at_four_fifths_are_dropped(spark):
+    """Three words apart, 131 of 161 shingles are shared: 81 %."""
+    rows = []
+    for i in range(30):
+        words = prose(i, 150).split()
+        rows.append((i, " ".join(words)))
+        for at in (30, 70, 110):
+            words[at] = "other"
+        rows.append((100 + i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {row.doc_id for row in without_near_duplicates(docs).collect()} == {*range(30)}
+    assert near_duplicate_groups(docs).where("not kept").count() == 0
+    assert Counter(map(tuple, near_duplicate_groups(docs, 80).collect())) == expected_groups(
+        rows, 80)
+
+
+@pytest.mark.parametrize("percent", [30, 50, 80, 85, 95, 100])
+def test_pairs_at_the_threshold_share_a_band(percent):
+    bands, rows = bands_and_rows(percent)
+    assert (1 - (percent / 100) ** rows) ** bands <= 4e-5
+
+
 def test_empty_table(no_docs):
     assert near_duplicate_groups(no_docs).collect() == []
 

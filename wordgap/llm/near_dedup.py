@@ -11,13 +11,14 @@
     connect them already.
 4.  The components of all confirmed links are the groups.
 
-With ``BANDS`` bands of ``ROWS`` values, a pair at a similarity of 0.85 shares
-none with a probability of 4 in 100,000, and more similar pairs less often.
+There are as many bands as the threshold needs: a pair right at it shares none
+with a probability of ``MISSED`` at most, and more similar pairs less often.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,15 +33,21 @@ from wordgap.session import job_dir
 from wordgap.sources.tables import read_table
 
 SHINGLE_WORDS = 5
+#: Groups are reported from this likeness on.
 LEAST_PERCENT = 85
-BANDS = 32
+#: Documents are dropped from this likeness on.
+DROPPED_PERCENT = 80
+MISSED = 4e-5
+#: MinHash values in a band, and in all bands, at most.
 ROWS = 8
+BANDED_VALUES = 320
+SIGNATURE_VALUES = 256
 BLOCK = 256
 KEPT_BITS = 2
-#: An estimate this far under the threshold, five standard errors, rules a pair out.
-MARGIN = 0.13
+#: An estimate this many standard errors under the threshold rules a pair out.
+STANDARD_ERRORS = 5
 
-_FUNCTIONS = hash_functions(BANDS * ROWS, seed=11)
+_SIGNATURE_FUNCTIONS = hash_functions(SIGNATURE_VALUES, seed=11)
 _BAND_FACTORS = np.random.default_rng(12).integers(1, 2**63, ROWS, dtype=np.uint64) | np.uint64(1)
 _LOW_BITS = np.uint64(0x5555555555555555)
 
@@ -58,13 +65,26 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
-def _minima(shingles: np.ndarray) -> np.ndarray:
-    return minima((mix(shingles) >> np.uint64(32)).astype(np.uint32), _FUNCTIONS)
+def bands_and_rows(least_percent: int) -> tuple[int, int]:
+    """How many bands of how many values find pairs from ``least_percent`` on.
+
+    Longer bands have fewer chance candidates but more of them are needed.
+    """
+    for rows in range(ROWS, 0, -1):
+        shared = min(least_percent / 100, 0.99) ** rows
+        bands = math.ceil(math.log(MISSED) / math.log1p(-shared))
+        if bands * rows <= BANDED_VALUES:
+            break
+    return bands, rows
+
+
+def _minima(shingles: np.ndarray, functions: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    return minima((mix(shingles) >> np.uint64(32)).astype(np.uint32), functions)
 
 
 def packed_signature(shingles: np.ndarray) -> np.ndarray:
     """``KEPT_BITS`` low bits of each minimum, packed into 64-bit numbers."""
-    codes = (_minima(shingles) & np.uint32(3)).astype(np.uint64).reshape(-1, 32)
+    codes = (_minima(shingles, _SIGNATURE_FUNCTIONS) & np.uint32(3)).astype(np.uint64).reshape(-1, 32)
     return (codes << np.arange(0, 64, KEPT_BITS, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
 
 
@@ -72,23 +92,37 @@ def estimated_similarity(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Jaccard similarity of packed signatures, corrected for chance agreement."""
     unlike = one ^ others
     unlike = (unlike | (unlike >> np.uint64(1))) & _LOW_BITS
-    agree = 1 - np.bitwise_count(unlike).sum(axis=-1) / (BANDS * ROWS)
+    agree = 1 - np.bitwise_count(unlike).sum(axis=-1) / SIGNATURE_VALUES
     chance = 1 / (1 << KEPT_BITS)
     return (agree - chance) / (1 - chance)
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
-        counts, digests, bands = [], [], []
-        for shingles in shingle_sets(batch.column("text")):
-            counts.append(len(shingles))
-            digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-            keys = (_minima(shingles).reshape(BANDS, ROWS) * _BAND_FACTORS).sum(axis=1)
-            bands.append(mix(keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
-             pa.array(bands, pa.list_(pa.int64()))],
-            names=["doc_id", "n_shingles", "digest", "bands"])
+def least_estimate(least_percent: int) -> float:
+    """The estimate from which a pair may have a similarity of ``least_percent``."""
+    chance = 1 / (1 << KEPT_BITS)
+    agree = chance + (1 - chance) * least_percent / 100
+    error = math.sqrt(agree * (1 - agree) / SIGNATURE_VALUES) / (1 - chance)
+    return least_percent / 100 - STANDARD_ERRORS * error
+
+
+def _sketches(least_percent: int):
+    n_bands, rows = bands_and_rows(least_percent)
+    functions = hash_functions(n_bands * rows, seed=11)
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            counts, digests, bands = [], [], []
+            for shingles in shingle_sets(batch.column("text")):
+                counts.append(len(shingles))
+                digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
+                values = _minima(shingles, functions).reshape(n_bands, rows)
+                keys = (values * _BAND_FACTORS[:rows]).sum(axis=1)
+                bands.append(mix(keys + np.arange(n_bands, dtype=np.uint64)).view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(counts, pa.int64()),
+                 pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "digest", "bands"])
+    return sketch
 
 
 def _candidate_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +147,7 @@ def confirmed_links(ids: list[int], blocks: list[int], sets: list[np.ndarray],
     group, links = np.arange(len(ids)), []
     for i in range(1, len(ids)):
         estimates = estimated_similarity(signatures[i], signatures[:i])
-        possible = estimates >= least_percent / 100 - MARGIN
+        possible = estimates >= least_estimate(least_percent)
         possible &= 100 * np.minimum(sizes[:i], sizes[i]) >= least_percent * np.maximum(
             sizes[:i], sizes[i])
         if not within:
@@ -150,7 +184,7 @@ def _compare_cells(least_percent: int):
     return compare
 
 
-def _cells(groups: DataFrame) -> DataFrame:
+def comparison_cells(groups: DataFrame) -> DataFrame:
     """Spread each group of candidates over blocks, and pair every two blocks in a cell."""
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     placed = groups.join(sizes, "component").withColumn(
@@ -177,8 +211,8 @@ def near_duplicate_groups(docs: DataFrame, least_percent: int = LEAST_PERCENT) -
     spark = docs.sparkSession
     folder = job_dir(spark, "near_dedup")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    docs.mapInArrow(_sketches, "doc_id long, n_shingles long, digest binary, bands array<long>"
-                    ).write.parquet(f"{folder}/sketches")
+    docs.mapInArrow(_sketches(least_percent), "doc_id long, n_shingles long, digest binary, "
+                                              "bands array<long>").write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
     classes = (sketches.where("n_shingles > 0").groupBy("digest")
                .agg(F.min("doc_id").alias("first")))
@@ -191,7 +225,7 @@ def near_duplicate_groups(docs: DataFrame, least_percent: int = LEAST_PERCENT) -
     candidates = (banded.join(firsts, "band").where("doc_id <> first")
                   .select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
     # The candidates grow with the corpus, so they are never broadcast.
-    cells = _cells(connected_components(candidates)).hint("merge")
+    cells = comparison_cells(connected_components(candidates)).hint("merge")
     members = docs.join(cells, "doc_id")
     compared = (members.mapInArrow(_candidate_sets, "doc_id long, cells array<struct<cell: long, "
                                                     "block: long>>, shingles binary")
@@ -205,12 +239,13 @@ def near_duplicate_groups(docs: DataFrame, least_percent: int = LEAST_PERCENT) -
         F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, least_percent: int = DROPPED_PERCENT) -> DataFrame:
     """One document of each group of near duplicates, with its own columns.
 
+    Groups are those of ``near_duplicate_groups`` from ``least_percent`` on.
     Rows that are equal in every column count as one document.
     """
-    dropped = near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
+    dropped = near_duplicate_groups(docs, least_percent).where("not kept").select("doc_id").distinct()
     return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(docs.columns).distinct()
 
 
