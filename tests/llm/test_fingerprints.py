@@ -6,10 +6,10 @@ import hashlib
 
 import pytest
 
-from tests.llm.conftest import odd_texts, prose
-from wordgap.llm import fingerprints
-from wordgap.llm.fingerprints import (copies_of_first, edited_text, fingerprint,
-                                      fingerprints_under_edits, likeness)
+from tests.llm.conftest import DOC_SCHEMA, odd_texts, prose
+from wordgap.llm import fingerprints, near_dedup
+from wordgap.llm.fingerprints import (copies_of_first, document_fingerprints, edited_text,
+                                      fingerprint, fingerprints_under_edits, likeness)
 
 
 @pytest.mark.parametrize("range_bytes", [1 << 23, 400])
@@ -64,3 +64,38 @@ def test_near_copies_have_a_verified_similarity(spark):
     rows = copies_of_first(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert {(row.doc_id, row.copy_of) for row in rows} >= {(2, 1), (4, 1)}
     assert all(row.jaccard >= 0.8 and 3 not in (row.doc_id, row.copy_of) for row in rows)
+
+
+def drifting_copies() -> dict[int, str]:
+    """Made-up families in which each text changes a little more of the first one."""
+    texts = {}
+    for family in range(6):
+        words, other = prose(family, 200).split(), prose(50 + family, 200).split()
+        for step in range(12):
+            texts[100 * step + family] = " ".join(other[:9 * step] + words[9 * step:])
+    return texts | {5000: texts[300], 5001: prose(99, 200)}
+
+
+def first_copy_of_each(texts: dict[int, str]) -> dict[int, int]:
+    """By comparing every pair."""
+    runs = {i: {text.encode()[k:k + 8] for k in range(len(text) - 7)} for i, text in texts.items()}
+    return {i: min(earlier) for i in texts if (earlier := [
+        j for j in texts if j < i and len(runs[i] & runs[j]) >= 0.8 * len(runs[i] | runs[j])])}
+
+
+@pytest.mark.parametrize("block", [256, 4])
+def test_copies_are_found_where_the_first_of_a_band_is_none(spark, monkeypatch, block):
+    """With small blocks, families are compared across several cells."""
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
+    texts = drifting_copies()
+    rows = copies_of_first(spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+                           ).collect()
+    assert len(rows) == len({row.doc_id for row in rows})
+    assert {row.doc_id: row.copy_of for row in rows} == first_copy_of_each(texts)
+
+
+def test_fingerprints_name_the_copied_document(spark, make_tables):
+    texts = {1: prose(1, 90), 2: prose(2, 90), 3: f"{prose(1, 90)} more", 4: None}
+    docs = [(i, text, "en", "src", len(text or "")) for i, text in texts.items()]
+    rows = document_fingerprints(spark, make_tables(documents=(docs, DOC_SCHEMA))).collect()
+    assert {row.doc_id: row.copy_of for row in rows} == {1: None, 2: None, 3: 1, 4: None}

@@ -10,16 +10,21 @@ shingle sets.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wordgap.llm.components import connected_components
 from wordgap.llm.id_slices import LAST_ID, text_bytes, with_slices
 from wordgap.llm.minhash import hash_functions, minima
+from wordgap.llm.near_dedup import comparison_cells
 from wordgap.llm.words import mix, slices
+from wordgap.session import job_dir
 from wordgap.sources.tables import read_table
 
 PERMUTATIONS = 64
@@ -28,6 +33,8 @@ BANDS = PERMUTATIONS // 4
 #: Documents are put in order in this many ranges at most, whatever their number.
 MAX_RANGES = 10_000
 RANGE_BYTES = 8 << 20
+#: Bits of the map of ids that keeps most texts without candidates out of the shuffle.
+ID_BITS = 1 << 26
 
 _FUNCTIONS = hash_functions(PERMUTATIONS, seed=77)
 
@@ -129,39 +136,140 @@ def fingerprints_under_edits(docs: DataFrame) -> DataFrame:
     return with_following(docs).mapInArrow(_compare_with_following, _EDITED_SCHEMA)
 
 
-def copies_of_first(docs: DataFrame, least: float = 0.8) -> DataFrame:
-    """Near copies, each with an earlier document that shares a signature band.
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text"):
+        digests, bands = [], []
+        for text in batch.column("text").to_pylist():
+            shingles = np.unique(text_shingles(text))
+            digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
+            bands.append(minima(shingles, _FUNCTIONS).astype("<u2").view("<i8"))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array(digests, pa.binary()),
+             pa.array(bands, pa.list_(pa.int64()))], names=["doc_id", "digest", "bands"])
 
-    ``BANDS`` bands of every fingerprint are joined with the smallest
-    ``doc_id`` that has the same band, and the Jaccard similarity of the pair's
-    whole shingle sets is then computed.  Returns ``doc_id``, ``copy_of`` and
-    ``jaccard`` for pairs of at least ``least``.  Null and empty texts, and
-    rows without an id, have no copies.
+
+def _with_listed_ids(texts: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose id is in ``listed``, and a few others.
+
+    The ids travel as a map of ``ID_BITS`` bits, whatever their number.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))
+    parts = (listed.select((place + 1).alias("place"))
+             .groupBy(F.bitmap_bucket_number("place").alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect())
+    found = np.zeros(ID_BITS // 8, np.uint8)
+    for part, bits in parts:
+        found[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = batch.column("place").to_numpy()
+            yield batch.select(["doc_id", "text"]).filter(
+                pa.array((found[places >> 3] >> (places & 7) & 1).astype(bool)))
+
+    return texts.select("doc_id", "text", place.alias("place")).mapInArrow(
+        keep, "doc_id long, text string")
+
+
+def first_copies(ids: list[int], blocks: list[int], texts: list[str],
+                 least: float) -> Iterator[tuple[int, int, float]]:
+    """Each document of a cell with the smallest earlier id that it is a near copy of.
+
+    Members of one block are compared with each other if the cell has a single
+    block, and else with those of the other block.  Fingerprints rule out pairs
+    that are five standard errors under ``least``.
     """
-    @F.pandas_udf("array<long>")
-    def bands(texts):
-        return texts.map(lambda text: fingerprint(text).view("<i8"))
-
-    @F.pandas_udf("double")
-    def jaccard(a, b):
-        def of(x: str, y: str) -> float:
-            x, y = np.unique(text_shingles(x)), np.unique(text_shingles(y))
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            return both / (len(x) + len(y) - both)
-        return a.combine(b, of)
+    @lru_cache(64)
+    def shingles(i: int) -> np.ndarray:
+        return np.unique(text_shingles(texts[i]))
+
+    prints = np.array([fingerprint(text) for text in texts])
+    numbers, sides = np.array(ids), np.array(blocks)
+    within = bool((sides == sides[0]).all())
+    possible_from = least - 5 * math.sqrt(least * (1 - least) / PERMUTATIONS)
+    for i in range(len(ids)):
+        possible = (numbers < ids[i]) & ((prints == prints[i]).mean(axis=1) >= possible_from)
+        if not within:
+            possible &= sides != sides[i]
+        found = np.flatnonzero(possible)
+        for j in found[np.argsort(numbers[found], kind="stable")].tolist():
+            both = len(np.intersect1d(shingles(i), shingles(j), assume_unique=True))
+            jaccard = both / (len(shingles(i)) + len(shingles(j)) - both)
+            if jaccard >= least:
+                yield ids[i], ids[j], jaccard
+                break
+
+
+def _compare_cells(least: float):
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, members = None, []
+
+        def copies() -> pa.RecordBatch:
+            found = list(first_copies(*map(list, zip(*members)), least)) if members else []
+            columns = list(zip(*found)) or [()] * 3
+            return pa.RecordBatch.from_arrays(
+                [pa.array(values, kind) for values, kind in
+                 zip(columns, (pa.int64(), pa.int64(), pa.float64()))],
+                names=["first", "copy_of", "jaccard"])
+
+        for batch in batches:
+            columns = [batch.column(name) for name in ("cell", "block", "doc_id", "text")]
+            for key, *member in zip(*columns):
+                if key.as_py() != cell:
+                    yield copies()
+                    cell, members = key.as_py(), []
+                doc_id, block, text = member[1].as_py(), member[0].as_py(), member[2].as_py()
+                members.append((doc_id, block, text))
+        yield copies()
+    return compare
 
+
+def copies_of_first(docs: DataFrame, least: float = 0.8) -> DataFrame:
+    """Near copies, each with the first document that it is a copy of.
+
+    Documents that share one of ``BANDS`` bands of their fingerprints, directly
+    or through others, are candidates.  They are compared in blocks of bounded
+    size, and the Jaccard similarity of whole shingle sets decides.  Returns
+    ``doc_id``, the smallest ``copy_of`` before it with a similarity of at least
+    ``least``, and that ``jaccard``; one row for each id that has a copy.  Null
+    and empty texts, and rows without an id, have no copies.
+    """
+    spark = docs.sparkSession
+    folder = job_dir(spark, "near_copies")
     texts = docs.select(F.col("doc_id").cast("long"), "text").where(
         (F.col("text") != "") & F.col("doc_id").isNotNull())
-    banded = texts.select("doc_id", F.posexplode(bands("text")).alias("band", "value"))
-    firsts = banded.groupBy("band", "value").agg(F.min("doc_id").alias("copy_of"))
-    pairs = (banded.join(firsts, ["band", "value"]).where("copy_of < doc_id")
-             .select("doc_id", "copy_of").distinct())
-    others = texts.select(F.col("doc_id").alias("copy_of"), F.col("text").alias("other"))
-    return (pairs.join(texts, "doc_id").join(others, "copy_of")
-            .select("doc_id", "copy_of", jaccard("text", "other").alias("jaccard"))
-            .where(F.col("jaccard") >= least).distinct())
+    texts.mapInArrow(_sketches, "doc_id long, digest binary, bands array<long>"
+                     ).write.parquet(f"{folder}/sketches")
+    sketches = spark.read.parquet(f"{folder}/sketches")
+    # Texts with equal shingle sets are compared once, as the first of them.
+    classes = sketches.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    placed = sketches.join(classes.hint("merge"), "digest")
+
+    banded = placed.where("doc_id = first").select(
+        "doc_id", F.posexplode("bands").alias("band", "value"))
+    firsts = banded.groupBy("band", "value").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    candidates = (banded.join(firsts.hint("merge"), ["band", "value"]).where("doc_id <> first")
+                  .select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+    comparison_cells(connected_components(candidates)).write.parquet(f"{folder}/cells")
+    cells = spark.read.parquet(f"{folder}/cells")
+    compared = (_with_listed_ids(texts, cells).join(cells.hint("merge"), "doc_id")
+                .select(F.inline("cells"), "doc_id", "text")
+                .repartition("cell").sortWithinPartitions("cell"))
+    found = (compared.mapInArrow(_compare_cells(least), "first long, copy_of long, jaccard double")
+             .groupBy("first").agg(F.min(F.struct("copy_of", "jaccard")).alias("copy")))
+    equal = F.when(F.col("first") < F.col("doc_id"),
+                   F.struct(F.col("first").alias("copy_of"), F.lit(1.0).alias("jaccard")))
+    return (placed.select("doc_id", "first").join(found.hint("merge"), "first", "left")
+            .select("doc_id", F.coalesce("copy", equal).alias("copy")).where("copy is not null")
+            .groupBy("doc_id").agg(F.min("copy").alias("copy")).select("doc_id", "copy.*"))
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of all documents, before and after an edit of the last third."""
-    return fingerprints_under_edits(read_table(spark, tables_dir, "documents"))
+    """Fingerprints of all documents, before and after an edit of the last third.
+
+    ``copy_of`` is the first document that a document is a near copy of, if any.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    copies = copies_of_first(docs).select("doc_id", "copy_of")
+    return fingerprints_under_edits(docs).join(copies.hint("merge"), "doc_id", "left")
