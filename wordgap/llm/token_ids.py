@@ -34,23 +34,24 @@ def _byte_of_character() -> dict[str, int]:
 
 
 class TokenIds:
-    """Encodes texts; the strings of special tokens count as ordinary text."""
+    """Encodes texts; a special token written out in a text gets its own id, as in ``tokenizers``."""
 
     def __init__(self, path: str):
         tokenizer = Tokenizer.from_file(path)
-        special = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
+        special = {token.content: number
+                   for number, token in tokenizer.get_added_tokens_decoder().items()}
         byte_of = _byte_of_character()
         ranks = {bytes(byte_of[c] for c in token): number
                  for token, number in tokenizer.get_vocab().items() if token not in special}
         self._encoding = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN,
-                                           mergeable_ranks=ranks, special_tokens={})
+                                           mergeable_ranks=ranks, special_tokens=special)
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of ``text`` as little-endian unsigned 32-bit numbers; none for null."""
-        return np.array(self._encoding.encode_ordinary(text) if text else [], "<u4")
+        return np.array(self._encoding.encode(text, allowed_special="all") if text else [], "<u4")
 
     def count(self, text: str | None) -> int:
-        return len(self._encoding.encode_ordinary(text)) if text else 0
+        return len(self._encoding.encode(text, allowed_special="all")) if text else 0
 
 
 @lru_cache(maxsize=2)
