@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -41,7 +43,7 @@ def test_another_file_is_refused(tmp_path):
 @pytest.mark.parametrize("file_ids", [1, 500, 1 << 26])
 def test_round_trip_of_a_table(odd_docs, tmp_path, file_ids):
     files = write_id_files(odd_docs, str(tmp_path / "out"), file_ids=file_ids, block_ids=64)
-    rows = read_id_files(files).orderBy("start").collect()
+    rows = read_id_files(files, with_ids=True).orderBy("start").collect()
     encode = Tokenizer.from_file(tokenizer_path()).encode
     expected = sorted(
         ((doc_id is None, doc_id or 0), encode(text or "", add_special_tokens=False).ids + [END_ID])
@@ -51,7 +53,8 @@ def test_round_trip_of_a_table(odd_docs, tmp_path, file_ids):
     start = 0
     for row, (key, _) in zip(rows, expected):
         assert row.start == start and (row.doc_id is None, row.doc_id or 0) == key
-        start += len(row.ids) // 4
+        assert (row.n_tokens, row.ids_crc32) == (len(row.ids) // 4, zlib.crc32(row.ids))
+        start += row.n_tokens
 
 
 def test_empty_table(no_docs, tmp_path):

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import struct
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -204,11 +205,12 @@ def write_id_files(docs: DataFrame, folder: str, tokenizer_file: str | None = No
         "path", "n_ids", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("start"))
 
 
-def read_id_files(files: DataFrame) -> DataFrame:
-    """The documents in ``files``: ``doc_id``, ``start`` and ``ids``.
+def read_id_files(files: DataFrame, with_ids: bool = False) -> DataFrame:
+    """The documents in ``files``: ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``.
 
-    ``ids`` are little-endian unsigned 32-bit numbers, and ``start`` is the number
-    of ids of all documents before.
+    ``start`` is the number of ids of all documents before, and ``ids_crc32`` the
+    CRC-32 of the ids as little-endian unsigned 32-bit numbers.  ``with_ids`` adds
+    the ``ids`` themselves in that form.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,25 +218,30 @@ def read_id_files(files: DataFrame) -> DataFrame:
                 reader = IdFileReader(path)
                 rows, size = [], 0
                 for doc_id, start, ids in reader.documents():
-                    rows.append((None if doc_id == LAST_ID else doc_id, first + start, ids.tobytes()))
+                    data = ids.tobytes()
+                    rows.append((None if doc_id == LAST_ID else doc_id, first + start, len(ids),
+                                 zlib.crc32(data), data if with_ids else None))
                     size += len(ids)
                     if size >= BLOCK_IDS:
-                        yield _batch(rows)
+                        yield _batch(rows, with_ids)
                         rows, size = [], 0
                 reader.close()
                 if rows:
-                    yield _batch(rows)
+                    yield _batch(rows, with_ids)
 
     # One task per file: a file holds about as much as a partition of text.
     count = max(files.count(), 1)
-    return files.repartition(count).mapInArrow(read, "doc_id long, start long, ids binary")
+    return files.repartition(count).mapInArrow(
+        read, "doc_id long, start long, n_tokens long, ids_crc32 long" + (", ids binary" if with_ids else ""))
 
 
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    doc_ids, starts, ids = zip(*rows)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(doc_ids, pa.int64()), pa.array(starts, pa.int64()), pa.array(ids, pa.binary())],
-        names=["doc_id", "start", "ids"])
+def _batch(rows: list[tuple], with_ids: bool) -> pa.RecordBatch:
+    *numbers, ids = zip(*rows)
+    columns = [pa.array(column, pa.int64()) for column in numbers]
+    names = ["doc_id", "start", "n_tokens", "ids_crc32"]
+    if with_ids:
+        columns, names = [*columns, pa.array(ids, pa.binary())], [*names, "ids"]
+    return pa.RecordBatch.from_arrays(columns, names=names)
 
 
 def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,6 +252,4 @@ def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     docs = read_table(spark, tables_dir, "documents")
     files = write_id_files(docs, job_dir(spark, "stored_token_ids"))
-    return read_id_files(files).select(
-        "doc_id", "start", F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
-        F.crc32("ids").alias("ids_crc32"))
+    return read_id_files(files)
