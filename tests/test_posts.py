@@ -99,6 +99,9 @@ EDGE_LINES = [
     ('{"id":1,"text":"hen","user":{"id":5,"id":6}}', "post", "hen"),
     ('{"id":1,"text":"hon","delete":{"status":{"id":1}}}', "notice", "hon"),
     (' {"id":1,"text":"det"}\r', "post", "det"),
+    ('{"id":1,"text":"han"},{}]', "malformed", None),
+    ('{"id":1,"text":"han"},{}] and more', "malformed", None),
+    ('{"id":1,"text":"han"},{"hash of the line":1}]', "malformed", None),
 ]
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from wordgap.plans.corpus import import_corpus
+from wordgap.plans.posts import import_posts
 from wordgap.sources.files import read_csv, read_key_count_lines, write_csv, write_key_counts
 
 SCHEMA = "id bigint, name string, codes string, gap double, late boolean, sent timestamp"
@@ -42,3 +44,18 @@ def test_key_count_files_round_trip(spark, tmp_path):
     back = read_key_count_lines(spark, path)
     assert sorted((r.key, r.n, r.readable) for r in back.collect()) == \
         [("TotalCount", 5, True), ("a b", -1, True), ("han", 2, True)]
+
+
+def test_file_names_like_numbers_stay_text(spark, tmp_path):
+    for name, text in (("01", "a\nb\n"), ("002", "c\n"), ("10", "d\n"), ("2016-05-01", "e\n")):
+        folder = tmp_path / "corpus" / "lang=en" / f"path={name}"
+        folder.mkdir(parents=True)
+        (folder / "part-0.txt").write_text(text)
+        folder = tmp_path / "posts" / f"source_file={name}"
+        folder.mkdir(parents=True)
+        (folder / "part-0.txt").write_text('{"id":1,"text":"han"}\n')
+    rows = import_corpus(spark, str(tmp_path / "corpus")).orderBy("line_no").collect()
+    assert [(r.path, r.pos, r.line) for r in rows] == [
+        ("002", 0, "c"), ("01", 0, "a"), ("01", 1, "b"), ("10", 0, "d"), ("2016-05-01", 0, "e")]
+    posts = import_posts(spark, str(tmp_path / "posts"))
+    assert sorted(r.source_file for r in posts.collect()) == ["002", "01", "10", "2016-05-01"]

@@ -30,6 +30,7 @@ _SOURCE_FIELD = {"post_id": "id", "created_at": "created_at", "user_id": "user",
                  "is_repost": "retweeted_status", "repost_of": "retweeted_status"}
 
 
+_MARK = "hash of the line"
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Timestamps such as 'Sun May 01 00:23:43 +0000 2016'; the weekday is skipped.
 CREATED_AT_FORMAT = "MMM dd HH:mm:ss Z yyyy"
@@ -46,12 +47,16 @@ def parse_object(text: Column, fields=_FIELDS) -> Column:
 
     The text is read as the first of two elements of an array.  Whatever
     follows the object, another object or a stray bracket, then breaks the
-    array or changes its length, which a parse of the text alone overlooks.
+    array or changes its length, which a parse of the text alone overlooks.  The
+    second element is the text's hash: a text that closes the array itself can't
+    hold its own hash before that.
     """
     schema = ", ".join(f"`{f}`: variant" for f in fields)
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<struct<{schema}>>",
-                       _JSON_OPTIONS)
-    return F.when(F.size(pair) == 2, F.get(pair, F.lit(0)))
+    mark = F.xxhash64(text).cast("string")
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":'), mark, F.lit("}]")),
+                       f"array<struct<{schema}, `{_MARK}`: string>>", _JSON_OPTIONS)
+    return F.when((F.size(pair) == 2) & F.equal_null(F.get(pair, F.lit(1))[_MARK], mark),
+                  F.get(pair, F.lit(0)))
 
 
 def parse_raw(raw: Column | str, wanted=None) -> Column:
