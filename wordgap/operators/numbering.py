@@ -72,14 +72,15 @@ def dense_index(df: DataFrame, order: list[Column | str], index_col: str = "row_
 
 
 def attach_by_position(left: DataFrame, right: DataFrame, left_order: list[Column | str],
-                       right_order: list[Column | str]) -> DataFrame:
+                       right_order: list[Column | str], position: str | None = None) -> DataFrame:
     """Join the i-th row of ``left`` to the i-th row of ``right``.
 
     Positions come from :func:`dense_index` over a total order on each side,
     so the pairing never depends on how either input is partitioned; rows
-    beyond the shorter side drop.  The result is in position order, without
-    the index.
+    beyond the shorter side drop.  The result is in position order.  With
+    ``position`` it has the position, from 0, as a column of that name instead,
+    which saves the sort.
     """
-    a = dense_index(left, left_order, "_wg_position")
-    b = dense_index(right, right_order, "_wg_position")
-    return a.join(b, "_wg_position", "inner").orderBy("_wg_position").drop("_wg_position")
+    name = position or "_wg_position"
+    joined = dense_index(left, left_order, name).join(dense_index(right, right_order, name), name)
+    return joined if position else joined.orderBy(name).drop(name)

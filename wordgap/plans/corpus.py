@@ -142,10 +142,10 @@ def sentence_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # ---------------------------------------------------------------- numbering
 
-def number_corpus_lines(lines: DataFrame, payload: list[str] | None = None) -> DataFrame:
+def number_corpus_lines(lines: DataFrame) -> DataFrame:
     """Dense zero-based ``line_no`` per language in (path, pos) order."""
-    cols = ["lang", "path", "pos", *(payload or [])]
-    return dense_index(lines.select(*cols), ["path", "pos"], "line_no", partition_by=["lang"])
+    return dense_index(lines.select("lang", "path", "pos"), ["path", "pos"], "line_no",
+                       partition_by=["lang"])
 
 
 def number_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
