@@ -24,7 +24,7 @@ from wordgap.functions.posts import utc_day
 from wordgap.operators.numbering import dense_index
 from wordgap.operators.relational import latest_per_key, range_join, rows_at_extreme, \
     rows_at_group_extreme
-from wordgap.session import job_dir
+from wordgap.session import checkpointed, job_dir
 from wordgap.sources.catalog import replace_table
 from wordgap.sources.files import read_csv, write_csv
 from wordgap.sources.results import materialize
@@ -379,3 +379,59 @@ def quartile_shares_by_sector(spark: SparkSession, tables_dir: str) -> DataFrame
         *[F.avg(f"female_{q}_quartile").alias(f"female_{q}") for q in QUARTILES])
     return _named(shares, sectors).select(
         "sector_id", "sector", "n_returns", *[f"female_{q}" for q in QUARTILES])
+
+
+CUBE = ("year", "sector_id", "employer_size")
+
+
+def _cube_figures(returns: DataFrame, sets: list[list[str]]) -> DataFrame:
+    """The figures of every group of each of the grouping ``sets``."""
+    m = F.col(MEAN)
+    grouped = [(F.grouping(name) == 0).alias(flag)
+               for name, flag in zip(CUBE, ("by_year", "by_sector", "by_size"))]
+    return returns.groupingSets(sets, *CUBE).agg(
+        *grouped, F.count(F.lit(1)).alias("n_returns"), F.avg(F.abs(m)).alias("mean_abs_gap"),
+        F.median(m).alias("median_gap"), _share(m < 0).alias("negative_percentage"))
+
+
+def pay_gap_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Figures of current returns by year, section and size, with all subtotals and the total.
+
+    The flags tell which of the three a row groups by.  A return without a section
+    counts under a null one.  Rows that don't group by section come from the returns
+    before sections are joined, so a return in several sections counts once there.
+    """
+    current = checkpointed(current_returns(gap_reports(spark, tables_dir)).select(
+        reporting_year("due_date").alias("year"), "employer_size", "sic_codes", MEAN))
+    by_section = sector_of_returns(current, sections(spark, tables_dir), "left").select(*CUBE, MEAN)
+    sets = [[], ["year"], ["employer_size"], ["year", "employer_size"]]
+    figures = _cube_figures(by_section, [["sector_id", *rest] for rest in sets]).unionByName(
+        _cube_figures(current.withColumn("sector_id", F.lit(None).cast("string")), sets))
+    return figures.select("by_year", "by_sector", "by_size", *CUBE, "n_returns", "mean_abs_gap",
+                          "median_gap", "negative_percentage")
+
+
+def gap_filing_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per employer and reporting year, whether the return came on time, late or not at all.
+
+    An employer's record runs from its first year to the latest year of all.  Each
+    filed year also stands for the missing ones that follow it, which gives these
+    without a join.
+    """
+    returns = gap_reports(spark, tables_dir).select(
+        "employer_id", "due_date", "date_submitted", reporting_year("due_date").alias("year"))
+    latest = returns.select(F.max("year")).scalar()
+    first = F.min(F.struct("date_submitted", (-F.unix_micros("due_date")).alias("order"), "due_date"))
+    filed = returns.groupBy("employer_id", "year").agg(first.alias("first"))
+    following = F.lead("year").over(Window.partitionBy("employer_id").orderBy("year"))
+    until = filed.withColumn("until", F.coalesce(following - 1, latest))
+    years = until.select("employer_id", F.col("year").alias("filed"), "first",
+                         F.explode(F.sequence("year", "until")).alias("year"))
+    missed = F.col("year") - F.col("filed")
+    submitted = F.when(missed == 0, F.col("first.date_submitted"))
+    late = F.greatest(F.lit(0), F.date_diff(utc_day(submitted), utc_day("first.due_date")))
+    late = F.when(missed == 0, late)
+    return years.select(
+        "employer_id", "year",
+        F.when(missed > 0, "missing").when(late > 0, "late").otherwise("on time").alias("status"),
+        submitted.alias("first_submitted"), late.alias("days_late"), missed.alias("missed_in_row"))

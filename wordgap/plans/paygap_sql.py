@@ -181,3 +181,39 @@ SELECT a.sector_id, s.sector, count(*)::BIGINT AS n_returns,
 FROM assigned a JOIN sic_sections s ON a.sector_id = s.sector_id
 GROUP BY 1, 2
 """
+
+PAY_GAP_CUBE_SQL = "WITH " + _CURRENT + ", " + _CODED.replace("{source}", "current") + """,
+returns AS (
+  SELECT (year(c.due_date AT TIME ZONE 'UTC') - 1)::INTEGER AS year, s.sector_id, c.employer_size,
+         c.diff_mean_hourly_percent AS gap, c.employer_id, c.due_date
+  FROM checked c LEFT JOIN sic_sections s
+    ON c._problem IS NULL AND c.division BETWEEN s.min_division AND s.max_division)
+SELECT grouping(year) = 0 AS by_year, grouping(sector_id) = 0 AS by_sector,
+       grouping(employer_size) = 0 AS by_size, year, sector_id, employer_size,
+       count(*)::BIGINT AS n_returns, avg(abs(gap)) AS mean_abs_gap, median(gap) AS median_gap,
+       100.0 * count(*) FILTER (WHERE gap < 0) / count(*) AS negative_percentage
+FROM returns GROUP BY CUBE (year, sector_id, employer_size)
+"""
+
+GAP_FILING_RECORD_SQL = """
+WITH filed AS (
+  SELECT employer_id, (year(due_date AT TIME ZONE 'UTC') - 1)::INTEGER AS year, date_submitted, due_date
+  FROM gap_reports
+  QUALIFY row_number() OVER (PARTITION BY employer_id, year(due_date AT TIME ZONE 'UTC')
+                             ORDER BY date_submitted, due_date DESC) = 1),
+years AS (
+  SELECT employer_id, unnest(generate_series(min(year), (SELECT max(year) FROM filed)))::INTEGER AS year
+  FROM filed GROUP BY employer_id),
+record AS (
+  SELECT y.employer_id, y.year, f.date_submitted,
+         greatest(0, date_diff('day', (f.due_date AT TIME ZONE 'UTC')::DATE,
+                               (f.date_submitted AT TIME ZONE 'UTC')::DATE))::INTEGER AS late,
+         max(f.year) OVER (PARTITION BY y.employer_id ORDER BY y.year) AS last_year
+  FROM years y LEFT JOIN filed f USING (employer_id, year))
+SELECT employer_id, year,
+       CASE WHEN date_submitted IS NULL THEN 'missing' WHEN late > 0 THEN 'late' ELSE 'on time' END AS status,
+       date_submitted AS first_submitted,
+       CASE WHEN date_submitted IS NOT NULL THEN late END AS days_late,
+       (year - last_year)::INTEGER AS missed_in_row
+FROM record
+"""

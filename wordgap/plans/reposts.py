@@ -6,7 +6,7 @@ deliveries reduced to the earliest, written once and read for each step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordgap.plans.posts import earliest_copy, parse_posts, raw_lines
@@ -88,3 +88,36 @@ def influence(links: DataFrame, rounds: int = 20) -> DataFrame:
 def repost_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts by influence: a repost by an influential account counts for more."""
     return influence(repost_links(_unique_posts(spark, tables_dir, "repost_influence", ["user_id"])))
+
+
+def core_numbers(links: DataFrame) -> DataFrame:
+    """``user_id, n_neighbours, core`` of the accounts that ``links`` (``a, b``) join.
+
+    An account's core is the greatest k for which it belongs to a set of accounts
+    that have at least k neighbours each within the set.  Every account starts from
+    its number of neighbours.  Each round lowers it to the greatest h for which h
+    neighbours are at h or more, until nothing changes; that is the core.
+    Neighbours are counted by value before they are put in order, so an account
+    linked to very many others has few rows to order.
+    """
+    both = links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct()
+    both = checkpointed(both)
+    accounts = both.groupBy(F.col("a").alias("user_id")).agg(F.count(F.lit(1)).alias("n_neighbours"))
+    cores = checkpointed(accounts.withColumn("core", F.col("n_neighbours")))
+    total = cores.agg(F.sum("core")).first()[0]
+    at_least = F.sum("n").over(Window.partitionBy("a").orderBy(F.desc("core")))
+    while total:
+        values = both.join(cores.select(F.col("user_id").alias("b"), "core"), "b").groupBy("a", "core").agg(
+            F.count(F.lit(1)).alias("n"))
+        lowered = values.select("a", F.least("core", at_least).alias("core")).groupBy("a").agg(
+            F.max("core").alias("core"))
+        cores = checkpointed(lowered.withColumnRenamed("a", "user_id"))
+        before, total = total, cores.agg(F.sum("core")).first()[0]
+        if total == before:
+            break
+    return accounts.join(cores.select("user_id", "core"), "user_id")
+
+
+def repost_cores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep in the tightly knit part of the repost network each account sits."""
+    return core_numbers(repost_links(_unique_posts(spark, tables_dir, "repost_cores", ["user_id"])))
