@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from wordgap.plans import bitext, corpus, partials, paygap, posts, reposts
+from wordgap.plans import (activity, bitext, corpus, partials, paygap, phrases, posts, realign, reposts,
+                           sequences)
 
 JOBS = {
     "first_letter_counts": corpus.first_letter_counts,
@@ -26,6 +27,9 @@ JOBS = {
     "translation_report_lines": bitext.translation_report_lines,
     "translation_memory": bitext.translation_memory,
     "word_translation_probabilities": bitext.word_translation_probabilities,
+    "realign_files": realign.realign_files,
+    "phrase_table": phrases.phrase_table,
+    "frequent_word_sequences": sequences.frequent_word_sequences,
     "largest_gap_employers": paygap.largest_gap_employers,
     "smallest_gap_employers": paygap.smallest_gap_employers,
     "smallest_nonzero_gap_employers": paygap.smallest_nonzero_gap_employers,
@@ -47,6 +51,8 @@ JOBS = {
     "negative_gap_share_by_sector": paygap.negative_gap_share_by_sector,
     "quartile_shares_by_sector": paygap.quartile_shares_by_sector,
     "gap_reports_csv_roundtrip": paygap.gap_reports_csv_roundtrip,
+    "pay_gap_cube": paygap.pay_gap_cube,
+    "gap_filing_record": paygap.gap_filing_record,
     "load_raw_tweets": posts.load_raw_tweets,
     "parse_tweets": posts.parse_tweets,
     "bad_tweet_lines": posts.bad_tweet_lines,
@@ -63,6 +69,9 @@ JOBS = {
     "pronoun_next_words": posts.pronoun_next_words,
     "repost_reach": reposts.repost_reach,
     "repost_influence": reposts.repost_influence,
+    "repost_cores": reposts.repost_cores,
+    "word_bursts": activity.word_bursts,
+    "posting_sessions": activity.posting_sessions,
     "post_volume_hourly": posts.post_volume_hourly,
     "arrival_lag_summary": posts.arrival_lag_summary,
     "merge_partial_counts": partials.merge_partial_counts,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordgap.functions.posts import utc_hour
+from wordgap.plans.activity import CELL_KEY, CELL_SCHEMA, activity_cells, join_cells
 from wordgap.plans.posts import (POST_COLUMNS, count_keywords, original_posts, parse_posts,
                                  quarantine_lines, skipped_lines)
 from wordgap.streaming.sinks import batch_writer, current_values
@@ -115,3 +116,26 @@ def start_post_ingest(lines: DataFrame, posts_sink: str, quarantine_sink: str,
     q2 = start_quarantine(lines, quarantine_sink, f"{checkpoint}/quarantine", available_now,
                           lenient=False)
     return [q1, q2]
+
+
+def start_posting_sessions(lines: DataFrame, sink: str, checkpoint: str,
+                           available_now: bool = True) -> StreamingQuery:
+    """Keep each account's sessions current, late posts included.
+
+    A post counts once, however often its line is delivered: the ids seen stay in
+    the state.  Posts are summed up per account and half hour, and the cells that
+    changed go to the changelog.  Sessions are joined from the cells when they are
+    read, so a late post may extend a session or join two.
+    """
+    posts = parse_posts(lines, ("post_id", "user_id", "created_at", "is_repost"))
+    # A post without an id is itself alone, by its place.
+    key = F.coalesce(F.col("post_id").cast("string"), F.concat_ws(":", "source_file", "line_no"))
+    cells = activity_cells(posts.withColumn("delivery", key).dropDuplicates(["delivery"]))
+    writer = (cells.writeStream.outputMode("update").foreachBatch(batch_writer(sink, CELL_KEY))
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now).start()
+
+
+def posting_sessions_table(spark: SparkSession, sink: str) -> DataFrame:
+    """The current sessions written by :func:`start_posting_sessions`."""
+    return join_cells(current_values(spark, sink, CELL_SCHEMA, CELL_KEY))
