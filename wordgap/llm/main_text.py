@@ -6,10 +6,11 @@ many words for few tags, menus and link lists have it the other way round.
 The weights come from pages whose authors marked the article up: a tag costs
 the more, the rarer it is inside articles compared with the rest of the page.
 
-Where a page marks its own article, words outside it count against a run and
-tags inside it cost nothing.  Menus, headers, footers, sidebars, notices,
+Where a page marks its own article, words and tags outside it count against a run
+and tags inside it cost nothing.  Menus, headers, footers, sidebars, notices,
 adverts, forms and reader comments, known by their elements or by words in
-their ``class``, ``id`` or ``role``, are never text.
+their ``class``, ``id`` or ``role``, aren't text, unless such a name or form stands
+around all but the whole page.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import html
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -28,8 +29,12 @@ from pyspark.sql import functions as F
 from wordgap.llm.words import slices
 from wordgap.sources.tables import read_table, spread_partitions
 
-#: Marked-up pages that the weights are learnt from, at most.
-LABELLED_PAGES = 2000
+#: Pages that the weights are learnt from, about.
+SAMPLE_PAGES = 2000
+#: An element with this share of a page's words holds the page, whatever its name says.
+WHOLE_PAGE_SHARE = 0.9
+#: Elements around a whole page that may have names of page furniture.
+MAX_WRAPPERS = 10
 
 #: Elements that never hold article text.
 DROPPED_ELEMENTS = frozenset(
@@ -42,6 +47,8 @@ FURNITURE_WORDS = frozenset(
     "notices alert newsletter subscribe signup login popup modal nav navbar navigation menu "
     "breadcrumb breadcrumbs pagination pager header masthead footer contentinfo share sharing "
     "social related recommended widget search form".split())
+#: A name that starts like this says what a page has or is about, not what the element is.
+_ABOUT = re.compile(r"(?:has|with|without|no|category|tag|topic|format|type)[-_]", re.I)
 #: Elements that start and end a block of text.
 BLOCK_ELEMENTS = frozenset(
     "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 "
@@ -70,18 +77,24 @@ _WALLS = (frozenset(("table",)), _CELLS | frozenset("ul ol dl menu".split()), _C
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.I | re.S)
+_OPENING = re.compile(r"<!--|<(?:script|style)\b", re.I)
+_CLOSED = re.compile(r"-->\Z|</(?:script|style)\s*>\Z|\A<[!?](?!--)", re.I)
 _ATTRIBUTE = re.compile(r"\b(class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))",
                         re.I)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Block(NamedTuple):
-    """Text between two block-level tags, with the tags since the last block."""
+    """Text between two block-level tags, with the tags since the last block.
+
+    ``dropped`` is 0 for text that may count, else the number of the tag that began
+    the page furniture around it, negative if the element itself says that it is.
+    """
 
     text: str
     tags: tuple[str, ...]
     in_article: bool
-    dropped: bool
+    dropped: int
 
 
 class Weights(NamedTuple):
@@ -96,19 +109,26 @@ DEFAULT_WEIGHTS = Weights(1.0, {"p": 0.1, "br": 0.1, "b": 0.1, "i": 0.1, "em": 0
                                 "h2": 0.1}, 2.0)
 
 
-def _marks(name: str, attributes: str) -> tuple[bool, bool]:
-    """Whether an element holds page furniture, and whether it is the article."""
+def _marks(name: str, attributes: str) -> tuple[int, bool]:
+    """Whether an element holds page furniture, and whether it is the article.
+
+    -1 stands for elements that always do, 1 for forms and telling names.  An
+    article's name must be a furniture word as a whole, as ``comment`` is and
+    ``comments-open`` isn't.
+    """
     article = name in ("article", "main")
     found = _ATTRIBUTE.findall(attributes) if "=" in attributes else ()
     values = {(key.lower(), a or b or c) for key, a, b, c in found}
     article |= ("role", "main") in values or ("itemprop", "articleBody") in values
     if name in DROPPED_ELEMENTS:
-        return True, False
+        return (1 if name == "form" else -1), False
     if name in _WHOLE_PAGE:
-        return False, article
-    parts = {part.lower() for key, value in values if key != "itemprop"
-             for part in _NAME_PART.findall(value)}
-    return not parts.isdisjoint(FURNITURE_WORDS), article
+        return 0, article
+    names = [word for key, value in values if key != "itemprop"
+             for word in value.split() if not _ABOUT.match(word)]
+    parts = {part.lower() for word in names
+             for part in ([word] if name == "article" else _NAME_PART.findall(word))}
+    return int(not parts.isdisjoint(FURNITURE_WORDS)), article
 
 
 def _wall(name: str) -> int:
@@ -145,28 +165,47 @@ class _OpenElements:
             self._walls.pop()
 
 
-def page_blocks(page: str) -> Iterator[Block]:
+def _tokens(page: str) -> Iterator[re.Match]:
+    """Tags, comments and scripts of a page in order; one that is never closed goes on to its end.
+
+    No tag begins after the last ">", and looking for its end there would take long
+    on pages with many cut-off tags.
+    """
+    end = page.rfind(">") + 1
+    closed = True
+    for token in _TOKEN.finditer(page, 0, end):
+        closed = token[3] is not None or token.end() < end or _CLOSED.search(token[0]) is not None
+        if closed:
+            yield token
+    rest = _OPENING.search(page, end) if closed else token
+    if rest:
+        yield re.compile(r"()()().*", re.S).match(page, rest.start())
+
+
+def page_blocks(page: str, wrappers: Set[int] = frozenset()) -> Iterator[Block]:
     """The blocks of a page in order, empty ones left out.
 
     Character references are decoded, and white space becomes single spaces.
     An element that is never closed ends where its parent does, or at a tag that
     implies its end, such as the next ``p`` for a ``p``.  Page furniture ends at
-    the latest where an article begins.
+    the latest where an article begins.  The tags numbered in ``wrappers`` begin none.
     """
     parts: list[str] = []
     tags: list[str] = []
     opened, article = _OpenElements(), ["", 0]
     dropped: int | None = None  # the place of the dropped element among the open ones
+    dropped_by = 0
     at = 0
 
     def block() -> Iterator[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield Block(text, tuple(tags), article[1] > 0, dropped is not None)
+            yield Block(text, tuple(tags), article[1] > 0,
+                        0 if dropped is None else dropped_by)
             tags.clear()
 
-    for token in _TOKEN.finditer(page):
+    for number, token in enumerate(_tokens(page), 1):
         parts.append(page[at:token.start()])
         at = token.end()
         name = (token[3] or "").lower()
@@ -185,13 +224,15 @@ def page_blocks(page: str) -> Iterator[Block]:
             dropped = None
         if name in _VOID or token[4].endswith("/"):
             continue
-        furniture, marked = (False, False) if closes else _marks(name, token[4])
+        furniture, marked = (0, False) if closes else _marks(name, token[4])
+        if number in wrappers:
+            furniture = 0
         if not closes:
             if name in ("article", "main") and not furniture:
                 dropped = None
             if dropped is None and furniture:
                 yield from block()
-                dropped = len(opened.names)
+                dropped, dropped_by = len(opened.names), number * furniture
             opened.start(name)
         if article[0] == name:
             article[1] += -1 if closes else 1
@@ -216,24 +257,40 @@ def best_run(scores: list[float]) -> tuple[int, int]:
     return found
 
 
+def _content_blocks(page: str) -> list[Block]:
+    """The blocks of a page, where names of furniture don't count for elements around it all."""
+    wrappers: set[int] = set()
+    while True:
+        blocks = list(page_blocks(page, wrappers))
+        words = Counter()
+        for block in blocks:
+            words[max(block.dropped, -1)] += block.text.count(" ") + 1
+        del words[-1]
+        found, most = max(words.items(), key=lambda item: item[1], default=(0, 0))
+        if not found or len(wrappers) == MAX_WRAPPERS or most < WHOLE_PAGE_SHARE * words.total():
+            return blocks
+        wrappers.add(found)
+
+
 def main_text(page: str | None, weights: Weights = DEFAULT_WEIGHTS) -> str:
     """The blocks of the best run, joined by blank lines; empty if no block scores."""
-    blocks = list(page_blocks(page or ""))
+    blocks = _content_blocks(page or "")
     marked = any(block.in_article and not block.dropped for block in blocks)
     scores = []
     for block in blocks:
         words = 0 if block.dropped else weights.word * (block.text.count(" ") + 1)
+        cost = sum(weights.tags.get(tag, weights.other_tag) for tag in block.tags)
         if marked:
-            scores += [0.0, words if block.in_article else -words]
+            scores += [0.0, words] if block.in_article else [-cost, -words]
         else:
-            scores += [-sum(weights.tags.get(tag, weights.other_tag) for tag in block.tags), words]
+            scores += [-cost, words]
     start, end = best_run(scores)
     return "\n\n".join(block.text for block in blocks[start // 2:(end + 1) // 2]
                        if not block.dropped)
 
 
-def learn_weights(pages: DataFrame, limit: int = LABELLED_PAGES) -> Weights:
-    """Weights from up to ``limit`` pages that mark up their article.
+def learn_weights(pages: DataFrame, sample: int = SAMPLE_PAGES) -> Weights:
+    """Weights from about ``sample`` pages, chosen by their ids, that mark up their article.
 
     Words and tags are counted inside and outside the articles.  A tag costs
     the logarithm of how much rarer it is, per word, inside than outside;
@@ -250,10 +307,10 @@ def learn_weights(pages: DataFrame, limit: int = LABELLED_PAGES) -> Weights:
             [{"tag": tag, "inside": inside, "n": n} for (tag, inside), n in counts.items()],
             schema=pa.schema({"tag": pa.string(), "inside": pa.bool_(), "n": pa.int64()}))
 
-    marked = pages.select("html").where(F.col("html").rlike("(?i)<article[ >]")).limit(limit)
+    chosen = F.pmod(F.xxhash64("page_id"), F.lit(max(pages.count(), 1))) < sample
+    marked = pages.where(chosen).select("html").where(F.col("html").rlike("(?i)<article[ >]"))
     rows = (marked.mapInArrow(count, "tag string, inside boolean, n long")
-            .groupBy("tag", "inside").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n")).limit(1000).collect())
+            .groupBy("tag", "inside").agg(F.sum("n").alias("n")).collect())
     counts = Counter({(row.tag, row.inside): row.n for row in rows})
     if not counts["", True]:
         return DEFAULT_WEIGHTS
