@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wordgap.llm.token_ids import token_ids, tokenizer_path
 from wordgap.llm.words import slices
+from wordgap.session import checkpointed
 from wordgap.sources.tables import read_table
 
 #: Lengths summed by one window; the sums of whole spans are joined on.
@@ -83,4 +84,6 @@ def length_quantile(totals: DataFrame, share: float) -> DataFrame:
 
 def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token totals of all documents for every context limit."""
-    return totals_by_limit(length_histogram(read_table(spark, tables_dir, "documents")))
+    # Written once, as the totals read it twice and texts take long to encode.
+    histogram = checkpointed(length_histogram(read_table(spark, tables_dir, "documents")))
+    return totals_by_limit(histogram)
