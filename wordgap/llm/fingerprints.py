@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -62,17 +63,36 @@ def edited_text(text: str, following: str) -> str:
     return text[:len(text) - third] + following[:third]
 
 
-def with_following(docs: DataFrame) -> DataFrame:
+def packed(text: str | None) -> bytes | None:
+    """A text as it is sent between tasks: about two thirds of what Spark makes of it."""
+    return None if text is None else zstandard.ZstdCompressor(level=1).compress(text.encode())
+
+
+def unpacked(data: bytes | None) -> str:
+    return "" if data is None else zstandard.ZstdDecompressor().decompress(data).decode()
+
+
+def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text"):
+        texts = pa.array([packed(text.as_py()) for text in batch.column("text")], pa.binary())
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", texts)
+
+
+def with_following(docs: DataFrame, copies: DataFrame | None = None) -> DataFrame:
     """``docs`` in ranges of descending ids, each range with the row that follows it.
 
     The columns are ``id_range``, ``borrowed`` (true for the row that follows
-    the range), ``doc_id`` and ``text``, partitioned and sorted so that a task
-    meets every document right before its successor.  The last document is
-    followed by the first.  Texts move once; at most ``MAX_RANGES`` ids of
-    range heads are broadcast.
+    the range), ``doc_id``, ``text`` (packed) and ``copy_of``, partitioned and
+    sorted so that a task meets every document right before its successor.  The
+    last document is followed by the first.  A row of ``copies`` comes right
+    before the document that it is about, and is the only kind with a ``copy_of``.
+    Texts move once; at most ``MAX_RANGES`` ids of range heads are broadcast.
     """
     count = min(MAX_RANGES, max(1, text_bytes(docs) // RANGE_BYTES))
-    ranged = with_slices(docs.select(F.col("doc_id").cast("long"), "text"), count, "id_range")
+    rows = docs.select(F.col("doc_id").cast("long"), "text", F.lit(None).cast("long").alias("copy_of"))
+    if copies is not None:
+        rows = rows.union(copies.select("doc_id", F.lit(None).cast("string"), "copy_of"))
+    ranged = with_slices(rows, count, "id_range")
     key = F.coalesce("doc_id", F.lit(LAST_ID))
     heads = ranged.groupBy("id_range").agg(F.max(key).alias("head"))
     upward = Window.orderBy("id_range")
@@ -80,60 +100,68 @@ def with_following(docs: DataFrame) -> DataFrame:
         F.lead("id_range").over(upward),
         F.first("id_range").over(upward.rowsBetween(Window.unboundedPreceding,
                                                     Window.unboundedFollowing))).alias("before"))
-    rows = ranged.join(F.broadcast(heads), key == F.col("head"), "left")
+    rows = ranged.join(F.broadcast(heads), (key == F.col("head")) & F.col("copy_of").isNull(), "left")
     own = F.struct("id_range", F.lit(False).alias("borrowed"))
     lent = F.struct(F.col("before").alias("id_range"), F.lit(True).alias("borrowed"))
     placed = rows.select(
         F.explode(F.when(F.col("before").isNull(), F.array(own)).otherwise(F.array(own, lent)))
-        .alias("place"), "doc_id", "text").select("place.*", "doc_id", "text")
-    return (placed.repartition("id_range")
+        .alias("place"), "doc_id", "text", "copy_of").select("place.*", "doc_id", "text", "copy_of")
+    return (placed.mapInArrow(_pack_texts, "id_range long, borrowed boolean, doc_id long, text binary, "
+                                           "copy_of long")
+            .repartition("id_range")
             .sortWithinPartitions("id_range", "borrowed", F.desc_nulls_first("doc_id"),
-                                  F.asc_nulls_first("text")))
+                                  F.desc_nulls_last("copy_of"), F.asc_nulls_first("text")))
 
 
 _EDITED_SCHEMA = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, " \
-                 "edited_fingerprint string, near_edited double, near_next double"
+                 "edited_fingerprint string, near_edited double, near_next double, copy_of long"
 
 
 def _compare_with_following(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    place = doc_id = text = own = None
-    for batch in slices(batches, "text"):
+    place = doc_id = text = own = copied = None
+    note = None, None
+    for batch in batches:
         rows = []
-        for next_place, borrowed, next_id, following in zip(
-                *(batch.column(i).to_pylist() for i in range(4))):
+        for values in zip(*batch.columns):
+            next_place, borrowed, next_id = (value.as_py() for value in values[:3])
+            if values[4].is_valid:
+                note = next_id, values[4].as_py()
+                continue
             if borrowed and next_place != place:  # the row after an earlier borrowed one
                 continue
-            following = following or ""
+            following = unpacked(values[3].as_py())
             next_own = fingerprint(following)
             if next_place == place:
                 edited = edited_text(text, following)
                 changed = fingerprint(edited)
                 rows.append((doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest(),
                              own.tobytes().hex(), changed.tobytes().hex(),
-                             likeness(own, changed), likeness(own, next_own)))
+                             likeness(own, changed), likeness(own, next_own), copied))
             place, doc_id, text, own = next_place, next_id, following, next_own
+            copied = note[1] if next_id is not None and note[0] == next_id else None
             if borrowed:
                 place = None
-        columns = list(zip(*rows)) or [()] * 7
-        kinds = [pa.int64(), pa.int64(), *[pa.string()] * 3, pa.float64(), pa.float64()]
+        columns = list(zip(*rows)) or [()] * 8
+        kinds = [pa.int64(), pa.int64(), *[pa.string()] * 3, pa.float64(), pa.float64(), pa.int64()]
         yield pa.RecordBatch.from_arrays(
             [pa.array(values, kind) for values, kind in zip(columns, kinds)],
             names=[field.split()[0] for field in _EDITED_SCHEMA.split(", ")])
 
 
-def fingerprints_under_edits(docs: DataFrame) -> DataFrame:
+def fingerprints_under_edits(docs: DataFrame, copies: DataFrame | None = None) -> DataFrame:
     """Fingerprint every text and the text with its last third replaced.
 
     The replacement is the start of the document that follows in descending
     order of ``doc_id``; the last is followed by the first.  ``near_edited``
     and ``near_next`` are the likenesses of a text's fingerprint to those of
-    its edited form and of the document that follows.
+    its edited form and of the document that follows.  ``copies`` (``doc_id``,
+    ``copy_of``) fills the column ``copy_of``.
 
     Null texts count as empty; all empty texts share one fingerprint.  Rows
-    with equal ids follow each other in the order of their texts, null ids
-    come first, and a lone document follows itself.
+    with equal ids follow each other in an order that depends on their texts,
+    null ids come first, and a lone document follows itself.
     """
-    return with_following(docs).mapInArrow(_compare_with_following, _EDITED_SCHEMA)
+    return with_following(docs, copies).mapInArrow(_compare_with_following, _EDITED_SCHEMA)
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +177,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_listed_ids(texts: DataFrame, listed: DataFrame) -> DataFrame:
-    """The rows of ``texts`` whose id is in ``listed``, and a few others.
+    """The rows of ``texts`` whose id is in ``listed``, and a few others, with packed texts.
 
     The ids travel as a map of ``ID_BITS`` bits, whatever their number.
     """
@@ -164,11 +192,11 @@ def _with_listed_ids(texts: DataFrame, listed: DataFrame) -> DataFrame:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places = batch.column("place").to_numpy()
-            yield batch.select(["doc_id", "text"]).filter(
-                pa.array((found[places >> 3] >> (places & 7) & 1).astype(bool)))
+            yield from _pack_texts(iter([batch.select(["doc_id", "text"]).filter(
+                pa.array((found[places >> 3] >> (places & 7) & 1).astype(bool)))]))
 
     return texts.select("doc_id", "text", place.alias("place")).mapInArrow(
-        keep, "doc_id long, text string")
+        keep, "doc_id long, text binary")
 
 
 def first_copies(ids: list[int], blocks: list[int], texts: list[str],
@@ -218,7 +246,7 @@ def _compare_cells(least: float):
                 if key.as_py() != cell:
                     yield copies()
                     cell, members = key.as_py(), []
-                doc_id, block, text = member[1].as_py(), member[0].as_py(), member[2].as_py()
+                doc_id, block, text = member[1].as_py(), member[0].as_py(), unpacked(member[2].as_py())
                 members.append((doc_id, block, text))
         yield copies()
     return compare
@@ -271,5 +299,6 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``copy_of`` is the first document that a document is a near copy of, if any.
     """
     docs = read_table(spark, tables_dir, "documents")
-    copies = copies_of_first(docs).select("doc_id", "copy_of")
-    return fingerprints_under_edits(docs).join(copies.hint("merge"), "doc_id", "left")
+    path = f"{job_dir(spark, 'document_fingerprints')}/copies"
+    copies_of_first(docs).select("doc_id", "copy_of").write.parquet(path)
+    return fingerprints_under_edits(docs, spark.read.parquet(path))
