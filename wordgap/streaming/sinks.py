@@ -33,12 +33,13 @@ def batch_writer(root: str, keys: list[str],
         epoch = batch_id // batches_per_epoch
         if epoch and batch_id % batches_per_epoch == 0:
             schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
-            _add(current_values(df.sparkSession, root, schema, keys), root, epoch, OPENING)
-        _add(df, root, epoch, batch_id)
+            add_batch(current_values(df.sparkSession, root, schema, keys), root, epoch, OPENING)
+        add_batch(df, root, epoch, batch_id)
     return write
 
 
-def _add(df: DataFrame, root: str, epoch: int, batch_id: int) -> None:
+def add_batch(df: DataFrame, root: str, epoch: int, batch_id: int) -> None:
+    """Write one attempt at a batch to the changelog, and record it once it is finished."""
     attempt = uuid.uuid4().hex
     df.write.mode("error").parquet(
         f"{root}/rows/epoch={epoch}/batch_id={batch_id}/attempt={attempt}")
