@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordgap.plans.posts import earliest_copy, original_posts, parse_posts, raw_lines
+from wordgap.session import checkpointed
 
 HOUR_US = 3_600_000_000
 LN2 = math.log(2)
@@ -62,8 +63,8 @@ def find_bursts(originals: DataFrame) -> DataFrame:
     hours are gathered; at a month's length that is under ten posts.  The number of
     posts per hour, one row for each hour of the time covered, reaches every task.
     """
-    hourly = originals.where("created_at is not null").select(
-        F.floor(F.unix_micros("created_at") / HOUR_US).alias("hour"), "tokens")
+    hourly = checkpointed(originals.where("created_at is not null").select(
+        F.floor(F.unix_micros("created_at") / HOUR_US).alias("hour"), F.array_distinct("tokens").alias("words")))
     totals = hourly.groupBy("hour").agg(F.count(F.lit(1)).alias("n")).orderBy("hour").collect()
     schema = "word string, burst_start timestamp, burst_end timestamp, n_posts long, weight double"
     if not totals:
@@ -84,7 +85,7 @@ def find_bursts(originals: DataFrame) -> DataFrame:
                 [pa.array(column, kind) for column, kind in zip(columns, kinds)],
                 names=["word", "first", "last", "n_posts", "weight"])
 
-    counts = hourly.select("hour", F.explode(F.array_distinct("tokens")).alias("word")).groupBy(
+    counts = hourly.select("hour", F.explode("words").alias("word")).groupBy(
         "word", "hour").agg(F.count(F.lit(1)).alias("n"))
     words = counts.groupBy("word").agg(
         F.sort_array(F.collect_list(F.struct("hour", "n"))).alias("counts"), F.sum("n").alias("n")).where(

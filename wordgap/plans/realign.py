@@ -18,8 +18,7 @@ _GROUPS = "file string, group_no long, en_pos array<long>, sv_pos array<long>, c
 
 def _side(lang: str) -> Column:
     """A file's lines in one language, in order: where they stand and how long they are."""
-    line = F.struct("path", "pos", F.char_length("line").cast("long").alias("size"))
-    return F.sort_array(F.collect_list(F.when(F.col("lang") == lang, line)))
+    return F.sort_array(F.collect_list(F.when(F.col("lang") == lang, F.struct("path", "pos", "size"))))
 
 
 def _groups(sizes: np.ndarray, taken: np.ndarray) -> np.ndarray:
@@ -57,8 +56,11 @@ def realign(lines: DataFrame) -> DataFrame:
     :mod:`wordgap.operators.alignment` for what that takes.  File names that only
     one language has are left out.
     """
-    sides = lines.groupBy(file_name("path").alias("file")).agg(
-        _side("en").alias("en"), _side("sv").alias("sv"))
+    sized = lines.select(file_name("path").alias("file"), "lang", "path", "pos",
+                         F.char_length("line").cast("long").alias("size"))
+    # A stated number of partitions: few bytes are shuffled, but each file takes a while.
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sides = sized.repartition(parts, "file").groupBy("file").agg(_side("en").alias("en"), _side("sv").alias("sv"))
     return sides.where((F.size("en") > 0) & (F.size("sv") > 0)).select(
         "file", *(F.col(f"{lang}.{part}").alias(f"{lang}_{part}")
                   for lang in ("en", "sv") for part in ("pos", "size"))).mapInArrow(align_files, _GROUPS)
