@@ -7,7 +7,7 @@ import hashlib
 import pytest
 
 from tests.llm.conftest import DOC_SCHEMA, odd_texts, prose
-from wordgap.llm import fingerprints, near_dedup
+from wordgap.llm import fingerprints
 from wordgap.llm.fingerprints import (copies_of_first, document_fingerprints, edited_text,
                                       fingerprint, fingerprints_under_edits, likeness)
 
@@ -86,7 +86,7 @@ def first_copy_of_each(texts: dict[int, str]) -> dict[int, int]:
 @pytest.mark.parametrize("block", [256, 4])
 def test_copies_are_found_where_the_first_of_a_band_is_none(spark, monkeypatch, block):
     """With small blocks, families are compared across several cells."""
-    monkeypatch.setattr(near_dedup, "BLOCK", block)
+    monkeypatch.setattr(fingerprints, "BLOCK", block)
     texts = drifting_copies()
     rows = copies_of_first(spark.createDataFrame(list(texts.items()), "doc_id long, text string")
                            ).collect()

@@ -6,10 +6,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.llm.conftest import odd_texts, prose
-from wordgap.llm import near_dedup
+from wordgap.llm import candidates, near_dedup
 from wordgap.llm.components import connected_components
 from wordgap.llm.near_dedup import (bands_and_rows, near_duplicate_groups,
                                     without_near_duplicates)
@@ -63,6 +64,26 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, block):
     assert Counter(map(tuple, found.collect())) == expected_groups(rows)
 
 
+def test_large_bands_are_tied_unseen(spark, monkeypatch):
+    monkeypatch.setattr(candidates, "BAND_BLOCK", 3)
+    monkeypatch.setattr(near_dedup, "BLOCK", 8)
+    rows = near_copies()
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, found.collect())) == expected_groups(rows)
+
+
+def test_chance_matches_in_a_band_make_no_candidates():
+    """Texts 0 and 2 are near copies, as are 1, 3 and 4; all share one band."""
+    signatures = [bytes([kind] * 8) for kind in (1, 2, 1, 2, 2, 3)]
+
+    def estimate(one: bytes, others: bytes) -> np.ndarray:
+        return np.array([float(others[at:at + 8] == one) for at in range(0, len(others), 8)])
+
+    links = candidates.likely_links([10, 11, 12, 13, 14, 15], signatures, estimate, 0.7)
+    assert {frozenset(link) for link in links} == {
+        frozenset(pair) for pair in ((10, 12), (11, 13), (11, 14))}
+
+
 def test_odd_rows(odd_docs):
     found = Counter(map(tuple, near_duplicate_groups(odd_docs).collect()))
     assert found == expected_groups(odd_texts())

@@ -20,10 +20,10 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wordgap.llm.candidates import likely_pairs, rows_by_cell
 from wordgap.llm.components import connected_components
 from wordgap.llm.id_slices import LAST_ID, text_bytes, with_slices
 from wordgap.llm.minhash import hash_functions, minima
-from wordgap.llm.near_dedup import comparison_cells
 from wordgap.llm.words import mix, slices
 from wordgap.session import job_dir
 from wordgap.sources.tables import read_table
@@ -31,6 +31,8 @@ from wordgap.sources.tables import read_table
 PERMUTATIONS = 64
 SHINGLE_BYTES = 8
 BANDS = PERMUTATIONS // 4
+#: Texts that are compared in one go.
+BLOCK = 256
 #: Documents are put in order in this many ranges at most, whatever their number.
 MAX_RANGES = 10_000
 RANGE_BYTES = 8 << 20
@@ -166,14 +168,14 @@ def fingerprints_under_edits(docs: DataFrame, copies: DataFrame | None = None) -
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        digests, bands = [], []
+        digests, prints = [], []
         for text in batch.column("text").to_pylist():
             shingles = np.unique(text_shingles(text))
             digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-            bands.append(minima(shingles, _FUNCTIONS).astype("<u2").view("<i8"))
+            prints.append(minima(shingles, _FUNCTIONS).astype("<u2").tobytes())
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(digests, pa.binary()),
-             pa.array(bands, pa.list_(pa.int64()))], names=["doc_id", "digest", "bands"])
+             pa.array(prints, pa.binary())], names=["doc_id", "digest", "signature"])
 
 
 def _with_listed_ids(texts: DataFrame, listed: DataFrame) -> DataFrame:
@@ -199,6 +201,27 @@ def _with_listed_ids(texts: DataFrame, listed: DataFrame) -> DataFrame:
         keep, "doc_id long, text binary")
 
 
+def _likenesses(one: bytes, others: bytes) -> np.ndarray:
+    one = np.frombuffer(one, "<u2")
+    return (np.frombuffer(others, "<u2").reshape(-1, len(one)) == one).mean(axis=1)
+
+
+def possible_from(least: float) -> float:
+    """The likeness, five standard errors under ``least``, from which a pair may reach it."""
+    return least - 5 * math.sqrt(least * (1 - least) / PERMUTATIONS)
+
+
+def comparison_cells(groups: DataFrame) -> DataFrame:
+    """Spread each group of candidates over blocks, and pair every two blocks in a cell."""
+    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    placed = groups.join(sizes, "component").withColumn(
+        "block", F.pmod(F.xxhash64("node"), "blocks"))
+    cells = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
+        F.xxhash64("component", F.least("block", other), F.greatest("block", other)).alias("cell"),
+        F.col("block").alias("block")))
+    return placed.select(F.col("node").alias("doc_id"), cells.alias("cells"))
+
+
 def first_copies(ids: list[int], blocks: list[int], texts: list[str],
                  least: float) -> Iterator[tuple[int, int, float]]:
     """Each document of a cell with the smallest earlier id that it is a near copy of.
@@ -214,9 +237,8 @@ def first_copies(ids: list[int], blocks: list[int], texts: list[str],
     prints = np.array([fingerprint(text) for text in texts])
     numbers, sides = np.array(ids), np.array(blocks)
     within = bool((sides == sides[0]).all())
-    possible_from = least - 5 * math.sqrt(least * (1 - least) / PERMUTATIONS)
     for i in range(len(ids)):
-        possible = (numbers < ids[i]) & ((prints == prints[i]).mean(axis=1) >= possible_from)
+        possible = (numbers < ids[i]) & ((prints == prints[i]).mean(axis=1) >= possible_from(least))
         if not within:
             possible &= sides != sides[i]
         found = np.flatnonzero(possible)
@@ -230,33 +252,21 @@ def first_copies(ids: list[int], blocks: list[int], texts: list[str],
 
 def _compare_cells(least: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell, members = None, []
-
-        def copies() -> pa.RecordBatch:
-            found = list(first_copies(*map(list, zip(*members)), least)) if members else []
-            columns = list(zip(*found)) or [()] * 3
-            return pa.RecordBatch.from_arrays(
+        for blocks, ids, texts in rows_by_cell(batches):
+            found = first_copies(ids, blocks, [unpacked(text) for text in texts], least)
+            columns = [*zip(*found)] or [()] * 3
+            yield pa.RecordBatch.from_arrays(
                 [pa.array(values, kind) for values, kind in
                  zip(columns, (pa.int64(), pa.int64(), pa.float64()))],
                 names=["first", "copy_of", "jaccard"])
-
-        for batch in batches:
-            columns = [batch.column(name) for name in ("cell", "block", "doc_id", "text")]
-            for key, *member in zip(*columns):
-                if key.as_py() != cell:
-                    yield copies()
-                    cell, members = key.as_py(), []
-                doc_id, block, text = member[1].as_py(), member[0].as_py(), unpacked(member[2].as_py())
-                members.append((doc_id, block, text))
-        yield copies()
     return compare
 
 
 def copies_of_first(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """Near copies, each with the first document that it is a copy of.
 
-    Documents that share one of ``BANDS`` bands of their fingerprints, directly
-    or through others, are candidates.  They are compared in blocks of bounded
+    Documents that share one of ``BANDS`` bands of their fingerprints and have
+    like fingerprints, directly or through others, are candidates.  They are compared in blocks of bounded
     size, and the Jaccard similarity of whole shingle sets decides.  Returns
     ``doc_id``, the smallest ``copy_of`` before it with a similarity of at least
     ``least``, and that ``jaccard``; one row for each id that has a copy.  Null
@@ -266,19 +276,18 @@ def copies_of_first(docs: DataFrame, least: float = 0.8) -> DataFrame:
     folder = job_dir(spark, "near_copies")
     texts = docs.select(F.col("doc_id").cast("long"), "text").where(
         (F.col("text") != "") & F.col("doc_id").isNotNull())
-    texts.mapInArrow(_sketches, "doc_id long, digest binary, bands array<long>"
+    texts.mapInArrow(_sketches, "doc_id long, digest binary, signature binary"
                      ).write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
     # Texts with equal shingle sets are compared once, as the first of them.
     classes = sketches.groupBy("digest").agg(F.min("doc_id").alias("first"))
     placed = sketches.join(classes.hint("merge"), "digest")
 
-    banded = placed.where("doc_id = first").select(
-        "doc_id", F.posexplode("bands").alias("band", "value"))
-    firsts = banded.groupBy("band", "value").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    candidates = (banded.join(firsts.hint("merge"), ["band", "value"]).where("doc_id <> first")
-                  .select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
+        i, F.substring("signature", i * 8 + 1, F.lit(8))))
+    distinct = placed.where("doc_id = first").select("doc_id", "signature").distinct()
+    candidates = likely_pairs(distinct.withColumn("bands", bands), _likenesses,
+                              possible_from(least))
     comparison_cells(connected_components(candidates)).write.parquet(f"{folder}/cells")
     cells = spark.read.parquet(f"{folder}/cells")
     compared = (_with_listed_ids(texts, cells).join(cells.hint("merge"), "doc_id")

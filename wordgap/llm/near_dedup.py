@@ -2,13 +2,15 @@
 
 1.  Every text becomes a set of hashed five-word shingles.  Texts with equal
     sets form a class, and from here on its smallest ``doc_id`` stands for it.
-2.  Bands of MinHash values are looked up: classes that share a band with one
-    another are candidates, tied together through the smallest in each band.
-3.  Each group of candidates is compared in blocks of bounded size.  Signatures
-    that keep two bits of each minimum are packed and compared by counting
-    bits; pairs whose collision-corrected estimate comes near the threshold are
-    confirmed on their full shingle sets, unless confirmed links of the block
-    connect them already.
+2.  Bands of MinHash values are looked up: classes that share a band are
+    candidates.  Signatures that keep two bits of each minimum are packed and
+    compared by counting bits.  Only candidates whose collision-corrected
+    estimate comes near the threshold are tied together, so that chance matches
+    don't chain unlike texts into ever larger groups.
+3.  Each group of candidates is confirmed on full shingle sets, in blocks of
+    bounded size.  Some members of a large group go to all of its blocks and
+    connect what is alike; only members that this leaves apart from the rest
+    are compared with the other blocks.
 4.  The components of all confirmed links are the groups.
 
 There are as many bands as the threshold needs: a pair right at it shares none
@@ -23,9 +25,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordgap.llm.candidates import likely_pairs, link_batch, rows_by_cell
 from wordgap.llm.components import connected_components
 from wordgap.llm.minhash import hash_functions, minima
 from wordgap.llm.words import mix, shingle_hashes, slices, words_of
@@ -42,11 +45,15 @@ MISSED = 4e-5
 ROWS = 8
 BANDED_VALUES = 320
 SIGNATURE_VALUES = 256
+#: Texts whose shingle sets are compared in one go.
 BLOCK = 256
+#: About so many members of a large group are compared with all others.
+SHARED_MEMBERS = 8
 KEPT_BITS = 2
 #: An estimate this many standard errors under the threshold rules a pair out.
 STANDARD_ERRORS = 5
 
+_CELLS = "array<struct<cell: long, side: int, known: long>>"
 _SIGNATURE_FUNCTIONS = hash_functions(SIGNATURE_VALUES, seed=11)
 _BAND_FACTORS = np.random.default_rng(12).integers(1, 2**63, ROWS, dtype=np.uint64) | np.uint64(1)
 _LOW_BITS = np.uint64(0x5555555555555555)
@@ -82,9 +89,9 @@ def _minima(shingles: np.ndarray, functions: tuple[np.ndarray, np.ndarray]) -> n
     return minima((mix(shingles) >> np.uint64(32)).astype(np.uint32), functions)
 
 
-def packed_signature(shingles: np.ndarray) -> np.ndarray:
-    """``KEPT_BITS`` low bits of each minimum, packed into 64-bit numbers."""
-    codes = (_minima(shingles, _SIGNATURE_FUNCTIONS) & np.uint32(3)).astype(np.uint64).reshape(-1, 32)
+def packed_signature(values: np.ndarray) -> np.ndarray:
+    """``KEPT_BITS`` low bits of each of the minima ``values``, packed into 64-bit numbers."""
+    codes = (values & np.uint32(3)).astype(np.uint64).reshape(-1, 32)
     return (codes << np.arange(0, 64, KEPT_BITS, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
 
 
@@ -97,6 +104,11 @@ def estimated_similarity(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (agree - chance) / (1 - chance)
 
 
+def _signature_similarity(one: bytes, others: bytes) -> np.ndarray:
+    one = np.frombuffer(one, np.uint64)
+    return estimated_similarity(one, np.frombuffer(others, np.uint64).reshape(-1, len(one)))
+
+
 def least_estimate(least_percent: int) -> float:
     """The estimate from which a pair may have a similarity of ``least_percent``."""
     chance = 1 / (1 << KEPT_BITS)
@@ -107,21 +119,24 @@ def least_estimate(least_percent: int) -> float:
 
 def _sketches(least_percent: int):
     n_bands, rows = bands_and_rows(least_percent)
-    functions = hash_functions(n_bands * rows, seed=11)
+    functions = hash_functions(max(n_bands * rows, SIGNATURE_VALUES), seed=13)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            counts, digests, bands = [], [], []
+            counts, digests, bands, signatures = [], [], [], []
             for shingles in shingle_sets(batch.column("text")):
                 counts.append(len(shingles))
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-                values = _minima(shingles, functions).reshape(n_bands, rows)
+                values = _minima(shingles, functions)
+                signatures.append(packed_signature(values[:SIGNATURE_VALUES]).tobytes())
+                values = values[:n_bands * rows].reshape(n_bands, rows)
                 keys = (values * _BAND_FACTORS[:rows]).sum(axis=1)
                 bands.append(mix(keys + np.arange(n_bands, dtype=np.uint64)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()),
-                 pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "digest", "bands"])
+                 pa.array(digests, pa.binary()), pa.array(signatures, pa.binary()),
+                 pa.array(bands, pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "digest", "signature", "bands"])
     return sketch
 
 
@@ -133,27 +148,30 @@ def _candidate_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             names=["doc_id", "cells", "shingles"])
 
 
-def confirmed_links(ids: list[int], blocks: list[int], sets: list[np.ndarray],
+def confirmed_links(ids: list[int], sides: list[int], known: list[int], sets: list[np.ndarray],
                     least_percent: int) -> list[tuple[int, int]]:
     """Links that connect all similar pairs of one cell.
 
-    Members of one block are compared with each other if the cell has a single
-    block, and else with those of the other block.  A pair that earlier links
-    connect is passed over, so there are fewer links than members.
+    Members of one side are compared with each other if the cell has a single
+    side, and else with those of the other.  ``known`` is the group that a
+    member is known to be in.  A pair that is connected already is passed over,
+    so there are fewer links than members.
     """
-    signatures = np.array([packed_signature(shingles) for shingles in sets])
-    sizes, sides = np.array([len(shingles) for shingles in sets]), np.array(blocks)
+    signatures = np.array([packed_signature(_minima(shingles, _SIGNATURE_FUNCTIONS))
+                           for shingles in sets])
+    sizes, sides = np.array([len(shingles) for shingles in sets]), np.array(sides)
     within = bool((sides == sides[0]).all())
-    group, links = np.arange(len(ids)), []
+    group, links = np.unique(known, return_inverse=True)[1], []
     for i in range(1, len(ids)):
-        estimates = estimated_similarity(signatures[i], signatures[:i])
-        possible = estimates >= least_estimate(least_percent)
-        possible &= 100 * np.minimum(sizes[:i], sizes[i]) >= least_percent * np.maximum(
-            sizes[:i], sizes[i])
+        possible = group[:i] != group[i]
         if not within:
             possible &= sides[:i] != sides[i]
-        found = np.flatnonzero(possible)
-        for j in found[np.argsort(-estimates[found], kind="stable")]:
+        possible &= 100 * np.minimum(sizes[:i], sizes[i]) >= least_percent * np.maximum(
+            sizes[:i], sizes[i])
+        others = np.flatnonzero(possible)
+        estimates = estimated_similarity(signatures[i], signatures[others])
+        near = estimates >= least_estimate(least_percent)
+        for j in others[near][np.argsort(-estimates[near], kind="stable")]:
             if group[i] == group[j]:
                 continue
             shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
@@ -165,34 +183,71 @@ def confirmed_links(ids: list[int], blocks: list[int], sets: list[np.ndarray],
 
 def _compare_cells(least_percent: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell, members = None, []
-
-        def links() -> pa.RecordBatch:
-            found = confirmed_links(*map(list, zip(*members)), least_percent) if members else []
-            return pa.RecordBatch.from_arrays(
-                [pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
-
-        for batch in batches:
-            columns = [batch.column(name) for name in ("cell", "block", "doc_id", "shingles")]
-            for key, block, doc_id, shingles in zip(*columns):
-                if key.as_py() != cell:
-                    yield links()
-                    cell, members = key.as_py(), []
-                members.append((doc_id.as_py(), block.as_py(),
-                                np.frombuffer(shingles.as_py(), np.uint64)))
-        yield links()
+        for sides, known, ids, shingles in rows_by_cell(batches):
+            sets = [np.frombuffer(x, np.uint64) for x in shingles]
+            yield link_batch(confirmed_links(ids, sides, known, sets, least_percent))
     return compare
 
 
-def comparison_cells(groups: DataFrame) -> DataFrame:
-    """Spread each group of candidates over blocks, and pair every two blocks in a cell."""
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    placed = groups.join(sizes, "component").withColumn(
-        "block", F.pmod(F.xxhash64("node"), "blocks"))
-    cells = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
-        F.xxhash64("component", F.least("block", other), F.greatest("block", other)).alias("cell"),
-        F.col("block").alias("block")))
-    return placed.select(F.col("node").alias("doc_id"), cells.alias("cells"))
+def _confirm(docs: DataFrame, cells: DataFrame, least_percent: int) -> DataFrame:
+    """Confirmed links within ``cells``: for each ``doc_id``, the cells that it goes to."""
+    # The candidates grow with the corpus, so they are never broadcast.
+    return (docs.join(cells.hint("merge"), "doc_id")
+            .mapInArrow(_candidate_sets, f"doc_id long, cells {_CELLS}, shingles binary")
+            .select(F.inline("cells"), "doc_id", "shingles")
+            .repartition("cell").sortWithinPartitions("cell")
+            .mapInArrow(_compare_cells(least_percent), "a long, b long"))
+
+
+def _cell(*keys: str | Column, side: int, known: str) -> Column:
+    return F.struct(F.xxhash64(*keys).alias("cell"), F.lit(side).alias("side"),
+                    F.col(known).alias("known"))
+
+
+def _numbers(count: str) -> Column:
+    """0 to ``count`` - 1."""
+    return F.filter(F.sequence(F.lit(0).cast("long"), F.col(count)), lambda i: i < F.col(count))
+
+
+def confirmed_pairs(docs: DataFrame, groups: DataFrame, least_percent: int,
+                    folder: str) -> DataFrame:
+    """Links ``a``, ``b`` that connect all similar texts of each group of candidates.
+
+    ``groups`` has ``node`` and ``component``.  Results are written below ``folder``.
+    """
+    spark = docs.sparkSession
+    sizes = groups.groupBy("component").agg(F.count("*").alias("n"),
+                                            F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    groups.join(sizes, "component").select(
+        F.col("node").alias("doc_id"), "component", "n", "blocks",
+        F.pmod(F.xxhash64("node"), "blocks").alias("block")).write.parquet(f"{folder}/placed")
+    placed = spark.read.parquet(f"{folder}/placed")
+    everywhere = F.pmod(F.xxhash64("doc_id", F.lit(1)), "n") < SHARED_MEMBERS
+    blocks = F.when(everywhere, _numbers("blocks")).otherwise(F.array("block"))
+    cells = F.transform(blocks, lambda i: _cell("component", i, side=0, known="doc_id"))
+    _confirm(docs, placed.select("doc_id", cells.alias("cells")),
+             least_percent).write.parquet(f"{folder}/links")
+    links, large = spark.read.parquet(f"{folder}/links"), placed.where("blocks > 1")
+    if large.isEmpty():
+        return links
+
+    found = connected_components(links).select(F.col("node").alias("doc_id"),
+                                               F.col("component").alias("known"))
+    large = large.join(found.hint("merge"), "doc_id", "left").withColumn(
+        "known", F.coalesce("known", "doc_id"))
+    parts = large.groupBy("component", "known").agg(F.count("*").alias("n_part"))
+    apart = parts.groupBy("component").agg(
+        F.max_by("known", F.struct("n_part", "known")).alias("main"),
+        F.ceil((F.sum("n_part") - F.max("n_part")) / BLOCK).alias("apart_blocks"))
+    large = large.join(apart.where("apart_blocks > 0"), "component").withColumn(
+        "apart_block", F.pmod(F.xxhash64("doc_id", F.lit(2)), "apart_blocks"))
+    as_other = F.transform(_numbers("apart_blocks"), lambda i: _cell(
+        "component", i, "block", side=0, known="known"))
+    as_apart = F.transform(_numbers("blocks"), lambda i: _cell(
+        "component", "apart_block", i, side=1, known="known"))
+    cells = F.when(F.col("known") == F.col("main"), as_other).otherwise(
+        F.concat(as_other, as_apart))
+    return links.union(_confirm(docs, large.select("doc_id", cells.alias("cells")), least_percent))
 
 
 def near_duplicate_groups(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
@@ -212,26 +267,16 @@ def near_duplicate_groups(docs: DataFrame, least_percent: int = LEAST_PERCENT) -
     folder = job_dir(spark, "near_dedup")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     docs.mapInArrow(_sketches(least_percent), "doc_id long, n_shingles long, digest binary, "
-                                              "bands array<long>").write.parquet(f"{folder}/sketches")
+                                              "signature binary, bands array<long>").write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
     classes = (sketches.where("n_shingles > 0").groupBy("digest")
                .agg(F.min("doc_id").alias("first")))
     placed = sketches.join(classes, "digest", "left")
 
-    banded = (placed.where("doc_id = first").select("doc_id", "bands").distinct()
-              .select("doc_id", F.explode("bands").alias("band")))
-    firsts = banded.groupBy("band").agg(F.min("doc_id").alias("first"),
-                                        F.max("doc_id").alias("last")).where("first < last")
-    candidates = (banded.join(firsts, "band").where("doc_id <> first")
-                  .select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
-    # The candidates grow with the corpus, so they are never broadcast.
-    cells = comparison_cells(connected_components(candidates)).hint("merge")
-    members = docs.join(cells, "doc_id")
-    compared = (members.mapInArrow(_candidate_sets, "doc_id long, cells array<struct<cell: long, "
-                                                    "block: long>>, shingles binary")
-                .select(F.inline("cells"), "doc_id", "shingles")
-                .repartition("cell").sortWithinPartitions("cell"))
-    links = compared.mapInArrow(_compare_cells(least_percent), "a long, b long")
+    distinct = placed.where("doc_id = first").select("doc_id", "signature", "bands").distinct()
+    candidates = connected_components(likely_pairs(
+        distinct, _signature_similarity, least_estimate(least_percent)))
+    links = confirmed_pairs(docs, candidates, least_percent, folder)
     groups = connected_components(links).withColumnRenamed("node", "first")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first", "doc_id"))
     return placed.join(groups, "first", "left").select(
