@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 #: Texts of a band whose signatures are compared in one go.
 BAND_BLOCK = 4096
+#: Bits of the map of ids that keeps most texts without candidates out of the shuffle.
+ID_BITS = 1 << 26
 
 #: The estimated similarities of one signature to several, which are given end to end.
 Estimate = Callable[[bytes, bytes], np.ndarray]
@@ -86,3 +88,28 @@ def likely_pairs(sketches: DataFrame, estimate: Estimate, least: float) -> DataF
                 .repartition("cell").sortWithinPartitions("cell", "doc_id")
                 .mapInArrow(compare, "a long, b long"))
     return compared.union(ties.select("doc_id", "first"))
+
+
+def with_listed_ids(texts: DataFrame, listed: DataFrame, finish: Callable[[
+        Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter, kind: str = "string") -> DataFrame:
+    """``doc_id`` and ``text`` of the rows whose id is in ``listed``, and of a few others.
+
+    The ids travel as a map of ``ID_BITS`` bits, whatever their number.
+    ``finish`` turns the texts that stay into the type ``kind``.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))
+    parts = (listed.select((place + 1).alias("place"))
+             .groupBy(F.bitmap_bucket_number("place").alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect())
+    found = np.zeros(ID_BITS // 8, np.uint8)
+    for part, bits in parts:
+        found[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = batch.column("place").to_numpy()
+            yield from finish(iter([batch.select(["doc_id", "text"]).filter(
+                pa.array((found[places >> 3] >> (places & 7) & 1).astype(bool)))]))
+
+    return texts.select("doc_id", "text", place.alias("place")).mapInArrow(
+        keep, f"doc_id long, text {kind}")

@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordgap.llm.candidates import likely_pairs, rows_by_cell
+from wordgap.llm.candidates import likely_pairs, rows_by_cell, with_listed_ids
 from wordgap.llm.components import connected_components
 from wordgap.llm.id_slices import LAST_ID, text_bytes, with_slices
 from wordgap.llm.minhash import hash_functions, minima
@@ -36,8 +36,6 @@ BLOCK = 256
 #: Documents are put in order in this many ranges at most, whatever their number.
 MAX_RANGES = 10_000
 RANGE_BYTES = 8 << 20
-#: Bits of the map of ids that keeps most texts without candidates out of the shuffle.
-ID_BITS = 1 << 26
 
 _FUNCTIONS = hash_functions(PERMUTATIONS, seed=77)
 
@@ -178,29 +176,6 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(prints, pa.binary())], names=["doc_id", "digest", "signature"])
 
 
-def _with_listed_ids(texts: DataFrame, listed: DataFrame) -> DataFrame:
-    """The rows of ``texts`` whose id is in ``listed``, and a few others, with packed texts.
-
-    The ids travel as a map of ``ID_BITS`` bits, whatever their number.
-    """
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))
-    parts = (listed.select((place + 1).alias("place"))
-             .groupBy(F.bitmap_bucket_number("place").alias("part"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect())
-    found = np.zeros(ID_BITS // 8, np.uint8)
-    for part, bits in parts:
-        found[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = batch.column("place").to_numpy()
-            yield from _pack_texts(iter([batch.select(["doc_id", "text"]).filter(
-                pa.array((found[places >> 3] >> (places & 7) & 1).astype(bool)))]))
-
-    return texts.select("doc_id", "text", place.alias("place")).mapInArrow(
-        keep, "doc_id long, text binary")
-
-
 def _likenesses(one: bytes, others: bytes) -> np.ndarray:
     one = np.frombuffer(one, "<u2")
     return (np.frombuffer(others, "<u2").reshape(-1, len(one)) == one).mean(axis=1)
@@ -290,7 +265,7 @@ def copies_of_first(docs: DataFrame, least: float = 0.8) -> DataFrame:
                               possible_from(least))
     comparison_cells(connected_components(candidates)).write.parquet(f"{folder}/cells")
     cells = spark.read.parquet(f"{folder}/cells")
-    compared = (_with_listed_ids(texts, cells).join(cells.hint("merge"), "doc_id")
+    compared = (with_listed_ids(texts, cells, _pack_texts, "binary").join(cells.hint("merge"), "doc_id")
                 .select(F.inline("cells"), "doc_id", "text")
                 .repartition("cell").sortWithinPartitions("cell"))
     found = (compared.mapInArrow(_compare_cells(least), "first long, copy_of long, jaccard double")

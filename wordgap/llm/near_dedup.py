@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordgap.llm.candidates import likely_pairs, link_batch, rows_by_cell
+from wordgap.llm.candidates import likely_pairs, link_batch, rows_by_cell, with_listed_ids
 from wordgap.llm.components import connected_components
 from wordgap.llm.minhash import hash_functions, minima
 from wordgap.llm.words import mix, shingle_hashes, slices, words_of
@@ -53,6 +53,7 @@ KEPT_BITS = 2
 #: An estimate this many standard errors under the threshold rules a pair out.
 STANDARD_ERRORS = 5
 
+_SKETCH_SCHEMA = "doc_id long, n_shingles long, digest binary, signature binary, bands array<long>"
 _CELLS = "array<struct<cell: long, side: int, known: long>>"
 _SIGNATURE_FUNCTIONS = hash_functions(SIGNATURE_VALUES, seed=11)
 _BAND_FACTORS = np.random.default_rng(12).integers(1, 2**63, ROWS, dtype=np.uint64) | np.uint64(1)
@@ -192,7 +193,8 @@ def _compare_cells(least_percent: int):
 def _confirm(docs: DataFrame, cells: DataFrame, least_percent: int) -> DataFrame:
     """Confirmed links within ``cells``: for each ``doc_id``, the cells that it goes to."""
     # The candidates grow with the corpus, so they are never broadcast.
-    return (docs.join(cells.hint("merge"), "doc_id")
+    return (with_listed_ids(docs.where("doc_id is not null"), cells)
+            .join(cells.hint("merge"), "doc_id")
             .mapInArrow(_candidate_sets, f"doc_id long, cells {_CELLS}, shingles binary")
             .select(F.inline("cells"), "doc_id", "shingles")
             .repartition("cell").sortWithinPartitions("cell")
@@ -209,11 +211,12 @@ def _numbers(count: str) -> Column:
     return F.filter(F.sequence(F.lit(0).cast("long"), F.col(count)), lambda i: i < F.col(count))
 
 
-def confirmed_pairs(docs: DataFrame, groups: DataFrame, least_percent: int,
-                    folder: str) -> DataFrame:
-    """Links ``a``, ``b`` that connect all similar texts of each group of candidates.
+def confirmed_groups(docs: DataFrame, groups: DataFrame, least_percent: int,
+                     folder: str) -> DataFrame:
+    """Split groups of candidates into groups of texts that confirmed links connect.
 
-    ``groups`` has ``node`` and ``component``.  Results are written below ``folder``.
+    Both have ``node`` and ``component``; texts without a link are left out of
+    the result.  Links are written below ``folder``.
     """
     spark = docs.sparkSession
     sizes = groups.groupBy("component").agg(F.count("*").alias("n"),
@@ -225,14 +228,14 @@ def confirmed_pairs(docs: DataFrame, groups: DataFrame, least_percent: int,
     everywhere = F.pmod(F.xxhash64("doc_id", F.lit(1)), "n") < SHARED_MEMBERS
     blocks = F.when(everywhere, _numbers("blocks")).otherwise(F.array("block"))
     cells = F.transform(blocks, lambda i: _cell("component", i, side=0, known="doc_id"))
-    _confirm(docs, placed.select("doc_id", cells.alias("cells")),
-             least_percent).write.parquet(f"{folder}/links")
-    links, large = spark.read.parquet(f"{folder}/links"), placed.where("blocks > 1")
+    first_pass = placed.select("doc_id", cells.alias("cells"))
+    _confirm(docs, first_pass, least_percent).write.parquet(f"{folder}/links")
+    confirmed = connected_components(spark.read.parquet(f"{folder}/links"))
+    large = placed.where("blocks > 1")
     if large.isEmpty():
-        return links
+        return confirmed
 
-    found = connected_components(links).select(F.col("node").alias("doc_id"),
-                                               F.col("component").alias("known"))
+    found = confirmed.select(F.col("node").alias("doc_id"), F.col("component").alias("known"))
     large = large.join(found.hint("merge"), "doc_id", "left").withColumn(
         "known", F.coalesce("known", "doc_id"))
     parts = large.groupBy("component", "known").agg(F.count("*").alias("n_part"))
@@ -247,7 +250,14 @@ def confirmed_pairs(docs: DataFrame, groups: DataFrame, least_percent: int,
         "component", "apart_block", i, side=1, known="known"))
     cells = F.when(F.col("known") == F.col("main"), as_other).otherwise(
         F.concat(as_other, as_apart))
-    return links.union(_confirm(docs, large.select("doc_id", cells.alias("cells")), least_percent))
+    large.select("doc_id", cells.alias("cells")).write.parquet(f"{folder}/apart")
+    _confirm(docs, spark.read.parquet(f"{folder}/apart"),
+             least_percent).write.parquet(f"{folder}/more_links")
+    more = spark.read.parquet(f"{folder}/more_links")
+    if more.isEmpty():
+        return confirmed
+    return connected_components(confirmed.select(
+        F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
 
 def near_duplicate_groups(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
@@ -266,8 +276,7 @@ def near_duplicate_groups(docs: DataFrame, least_percent: int = LEAST_PERCENT) -
     spark = docs.sparkSession
     folder = job_dir(spark, "near_dedup")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    docs.mapInArrow(_sketches(least_percent), "doc_id long, n_shingles long, digest binary, "
-                                              "signature binary, bands array<long>").write.parquet(f"{folder}/sketches")
+    docs.mapInArrow(_sketches(least_percent), _SKETCH_SCHEMA).write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
     classes = (sketches.where("n_shingles > 0").groupBy("digest")
                .agg(F.min("doc_id").alias("first")))
@@ -276,8 +285,8 @@ def near_duplicate_groups(docs: DataFrame, least_percent: int = LEAST_PERCENT) -
     distinct = placed.where("doc_id = first").select("doc_id", "signature", "bands").distinct()
     candidates = connected_components(likely_pairs(
         distinct, _signature_similarity, least_estimate(least_percent)))
-    links = confirmed_pairs(docs, candidates, least_percent, folder)
-    groups = connected_components(links).withColumnRenamed("node", "first")
+    groups = confirmed_groups(docs, candidates, least_percent, folder).withColumnRenamed(
+        "node", "first")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first", "doc_id"))
     return placed.join(groups, "first", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
