@@ -8,11 +8,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.conftest import odd_texts, prose
 from wordgap.llm.lexical_search import (Best, Query, Segment, index_documents, search_index,
-                                        search_segment)
+                                        search_segment, store_index)
 
 TERM = re.compile("[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 FOLD = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
@@ -79,6 +80,19 @@ def test_no_documents_and_no_queries(spark, no_docs, odd_docs, tmp_path):
     assert search(spark, odd_docs, [], tmp_path / "b") == []
 
 
+def test_stored_segments_are_read_a_few_at_a_time(spark, tmp_path):
+    rng = random.Random(4)
+    docs = spark.createDataFrame([(i, " ".join(str(rng.random()) for _ in range(100))) for i in range(60)],
+                                 "doc_id long, text string").coalesce(1)
+    index = index_documents(docs, segment_bytes=1).cache()
+    stored = store_index(index, str(tmp_path / "index"), group_bytes=20_000)
+    assert sorted(stored.collect()) == sorted(index.collect())
+    file, = (tmp_path / "index").glob("*.parquet")
+    groups = pq.ParquetFile(file).metadata
+    assert groups.num_rows == 60
+    assert max(groups.row_group(i).num_rows for i in range(groups.num_row_groups)) <= 15
+
+
 def test_most_documents_are_never_scored():
     """The bounds do their work: the best documents are found after few scores."""
     rng = np.random.default_rng(1)

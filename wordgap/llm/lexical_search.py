@@ -32,6 +32,8 @@ from wordgap.session import job_dir
 from wordgap.sources.tables import read_table
 
 SEGMENT_BYTES = 8 << 20
+#: Encoded size of the row groups that an index is stored in.
+GROUP_BYTES = 16 << 20
 #: Text of the queries that are searched for together.
 QUERY_BYTES = 1 << 20
 #: Intervals that one step of a search splits.
@@ -87,6 +89,19 @@ def index_documents(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> Data
     return known.where("text is not null").mapInArrow(index, _INDEX)
 
 
+def store_index(index: DataFrame, folder: str, group_bytes: int = GROUP_BYTES) -> DataFrame:
+    """``index`` written to ``folder`` and read from there, a few segments at a time.
+
+    Parquet's writer checks sizes after 100 rows at the earliest, and its reader decodes
+    up to thousands of rows of a row group at once.  Segments are rows of megabytes, so
+    here sizes are checked after every row.
+    """
+    index.write.options(**{
+        "parquet.block.size": group_bytes, "parquet.block.size.row.check.min": 1,
+        "parquet.block.size.row.check.max": 1, "parquet.page.size.row.check.min": 1}).parquet(folder)
+    return index.sparkSession.read.parquet(folder)
+
+
 class Query(NamedTuple):
     """The different terms of a query, by their place among all sought, and their weights."""
 
@@ -284,6 +299,5 @@ def search_index(index: DataFrame, queries: DataFrame, folder: str, k: int = 20,
 def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each benchmark item, the 20 documents that its words fit best."""
     folder = job_dir(spark, "documents_for_items")
-    index_documents(read_table(spark, tables_dir, "documents")).write.parquet(f"{folder}/index")
-    return search_index(spark.read.parquet(f"{folder}/index"),
-                        read_table(spark, tables_dir, "benchmark"), f"{folder}/found")
+    index = store_index(index_documents(read_table(spark, tables_dir, "documents")), f"{folder}/index")
+    return search_index(index, read_table(spark, tables_dir, "benchmark"), f"{folder}/found")
