@@ -6,8 +6,10 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
+
 from tests.conftest import tables_dir
-from wordgap.plans.sequences import frequent_sequences, frequent_word_sequences
+from wordgap.plans.sequences import Sequences, frequent_sequences, frequent_word_sequences
 
 
 def plain_sequences(tokens, max_words=5, between=2):
@@ -41,3 +43,12 @@ def test_parts_of_frequent_sequences_are_frequent(spark):
 
 def test_no_lines(spark):
     assert frequent_sequences(spark.createDataFrame([("en", [])], "lang string, tokens array<string>")).collect() == []
+
+
+def test_tasks_return_counts_not_sequences_of_each_line():
+    lines = pa.array([["a", "x", "b", "a"]] * 1000 + [["b", "a", "a"]])
+    known = Sequences(["a", "b"])
+    keys, counts = known.longer(lines)
+    assert dict(zip(keys.tolist(), counts.tolist())) == {0: 1001, 1: 1000, 2: 1001}
+    known.add(keys)
+    assert known.texts == [["a", "a"], ["a", "b"], ["b", "a"]]
