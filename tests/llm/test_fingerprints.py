@@ -8,8 +8,9 @@ import pytest
 
 from tests.llm.conftest import DOC_SCHEMA, odd_texts, prose
 from wordgap.llm import fingerprints
-from wordgap.llm.fingerprints import (copies_of_first, document_fingerprints, edited_text,
-                                      fingerprint, fingerprints_under_edits, likeness)
+from wordgap.llm.fingerprints import (copies_of_first, distinct_shingles, document_fingerprints,
+                                      edited_text, fingerprint, fingerprints_under_edits, likeness,
+                                      text_shingles)
 
 
 @pytest.mark.parametrize("range_bytes", [1 << 23, 400])
@@ -66,6 +67,18 @@ def test_near_copies_have_a_verified_similarity(spark):
     assert all(row.jaccard >= 0.8 and 3 not in (row.doc_id, row.copy_of) for row in rows)
 
 
+@pytest.mark.parametrize("text", ["", "short", "eight by", "again and " * 50, prose(3, 300) + "é"])
+def test_distinct_shingles_are_the_ordered_set(text):
+    assert distinct_shingles(text).tolist() == sorted(set(text_shingles(text).tolist()))
+
+
+def test_rows_with_equal_ids_or_without_id_or_text_are_no_copies_of_each_other(spark):
+    base = prose(1, 400)
+    docs = [(1, base), (1, base + " and more"), (None, base), (2, base), (3, None), (4, ""), (5, None)]
+    rows = copies_of_first(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert [tuple(row) for row in rows] == [(2, 1, 1.0)]
+
+
 def drifting_copies() -> dict[int, str]:
     """Made-up families in which each text changes a little more of the first one."""
     texts = {}

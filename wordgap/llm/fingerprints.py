document_fingerprints: distinct shingles come from a sort

Symptom: Fingerprinting documents and finding their near copies took 1231 CPU seconds per GB of text, most of it in Python.
Evidence: Over 0.51 GB, the stage that sketches each text took 289 task seconds and the comparison of candidates 110. Both build the set of a text's shingles with np.unique, which fills a hash table first.
Fix: Sort the shingle hashes and drop equal neighbours. The set, its order and everything made from it stay the same.
Effect: at 0.6 GB of input CPU 873 -> 703 s, shuffle 1.30 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 2.58 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 9705 -> 6608 s, shuffle 13.80 -> 13.80 GB, spill 0.00 -> 0.00 GB, read 25.77 -> 25.77 GB, longest task 255 -> 143 s, peak JVM execution memory of a task 688 -> 688 MB; with hot keys, at 0.6 GB of input CPU 5073 -> 2787 s, shuffle 1.22 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 379 -> 191 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -47,6 +47,15 @@ def text_shingles(text: str) -> np.ndarray:
     return (mix(runs) >> np.uint64(32)).astype(np.uint32)
 
 
+def distinct_shingles(text: str) -> np.ndarray:
+    """The set of a text's shingle hashes, ascending.
+
+    Sorting takes a small part of the time of ``np.unique``, which fills a hash table first.
+    """
+    hashes = np.sort(text_shingles(text))
+    return hashes[np.r_[True, hashes[1:] != hashes[:-1]]]
+
+
 def fingerprint(text: str) -> np.ndarray:
     """The low bits of the least value of each hash function over a text's shingles."""
     return minima(text_shingles(text), _FUNCTIONS).astype("<u2")
@@ -168,7 +177,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         digests, prints = [], []
         for text in batch.column("text").to_pylist():
-            shingles = np.unique(text_shingles(text))
+            shingles = distinct_shingles(text)
             digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
             prints.append(minima(shingles, _FUNCTIONS).astype("<u2").tobytes())
         yield pa.RecordBatch.from_arrays(
@@ -207,7 +216,7 @@ def first_copies(ids: list[int], blocks: list[int], texts: list[str],
     """
     @lru_cache(64)
     def shingles(i: int) -> np.ndarray:
-        return np.unique(text_shingles(texts[i]))
+        return distinct_shingles(texts[i])
 
     prints = np.array([fingerprint(text) for text in texts])
     numbers, sides = np.array(ids), np.array(blocks)
