@@ -39,6 +39,11 @@ def test_equals_trying_every_cut(left, right, width):
     assert align_lengths(np.array(left, int), np.array(right, int), width) == plain_alignment(left, right)
 
 
+def test_lines_are_found_far_outside_the_first_band():
+    lines, short = np.random.default_rng(5).integers(10, 3000, 340), np.ones(60, int)
+    assert align_lengths(np.r_[short, lines], np.r_[lines, short]) == [1] * 60 + [0] * 340 + [2] * 60
+
+
 def test_lost_lines_are_found_again():
     rng = np.random.default_rng(4)
     left = rng.integers(10, 300, 2000)
@@ -65,3 +70,14 @@ def test_files_by_hand(spark, make_tables):
     folder = make_tables(bitext_lines=(lines, "path string, lang string, pos long, line string"))
     assert sorted(map(tuple, realign_files(spark, folder).collect())) == [
         ("f", 0, [0, 1], [3], 21), ("f", 1, [0], [9], 0)]
+
+
+def test_repeated_places_and_empty_lines_count_as_lines(spark, make_tables):
+    sizes = {"en": [(0, 0), (1, 30), (1, 30), (2, 0), (4, 75)], "sv": [(0, 30), (1, 31), (1, 31), (3, 0)]}
+    lines = [(f"{lang}/f", lang, pos, "x" * size) for lang in sizes for pos, size in sizes[lang]]
+    folder = make_tables(bitext_lines=(lines, "path string, lang string, pos long, line string"))
+    rows = sorted(realign_files(spark, folder).collect(), key=lambda row: row.group_no)
+    expected = plain_alignment(*(tuple(size for _, size in side) for side in sizes.values()))
+    assert [(len(row.en_pos), len(row.sv_pos)) for row in rows] == [KINDS[kind] for kind in expected]
+    for lang, side in sizes.items():
+        assert [pos for row in rows for pos in row[f"{lang}_pos"]] == [pos for pos, _ in side]

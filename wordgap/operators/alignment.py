realign_files: a row of the alignment takes fewer array steps

Symptom: Realigning files by line length took 5526 CPU seconds per GB of corpus lines, nearly all of it in Python.
Evidence: Over 0.02 GB (520,044 lines), the alignment stage took 84 task seconds, about one of them in the JVM. Each row of the table clipped, masked and copied its neighbours anew, in many small array steps.
Fix: Lay out the right lines and the neighbouring rows with room at both ends, so that a row reads them as plain slices. Band, costs and the choice among equally cheap cuts stay the same.
Effect: at 1 GB of input CPU 1058 -> 531 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5725 -> 2007 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 42 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1170 -> 507 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -28,65 +28,60 @@ _FAR = np.int64(1) << 60
 class _Band:
     """Costs from every state near the diagonal to the end.
 
-    Row ``i`` has the states with ``i`` left lines used; entry ``k`` of it has
-    ``i + low + k`` right lines used.
+    Row ``i`` has the states with ``i`` left lines used; entry ``k + 1`` of it has
+    ``i + low + k`` right lines used.  The first and last entry lie outside the band.
     """
 
     def __init__(self, left: np.ndarray, right: np.ndarray, width: int):
-        self.left = np.r_[left, 0, 0].astype(np.int64)
-        self.right = np.r_[right, 0, 0].astype(np.int64)
+        self.left, right = np.r_[left, 0, 0].astype(np.int64), right.astype(np.int64)
         self.n, self.m = len(left), len(right)
         self.low = min(0, self.m - self.n) - width
         self.size = abs(self.m - self.n) + 2 * width + 1
+        # The right lines of row i are the slice from i on, with room for places off either end.
+        around = -self.low, self.n + self.low + self.size + 1 - self.m
+        self.right = np.pad(right, around)
         # Cost of using all right lines up to a place in groups of 0+1.
-        self.alone = np.r_[0, np.cumsum(self.right[:self.m] + PENALTY)]
-
-    def choices(self, i: int, after: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """Costs of row ``i`` by kind of group, from rows ``i + 1`` and ``i + 2``; 0+1 is left open."""
-        j = i + self.low + np.arange(self.size)
-        at = np.clip(j, 0, self.m)
-        a, one = self.left[i], self.right[at]
-        two = one + self.right[at + 1]
-        further = np.r_[after[1:], _FAR]
-        back = np.r_[_FAR, after[:-1]]
-        costs = np.full((len(KINDS), self.size), _FAR)
-        if i < self.n:
-            costs[0] = np.where(j < self.m, np.abs(a - one) + after, _FAR)
-            costs[1] = a + PENALTY + back
-            costs[3] = np.where(j < self.m - 1, np.abs(a - two) + PENALTY + further, _FAR)
-        if i < self.n - 1:
-            costs[4] = np.where(j < self.m, np.abs(a + self.left[i + 1] - one) + PENALTY
-                                + np.r_[_FAR, second[:-1]], _FAR)
-        costs[:, (j < 0) | (j > self.m)] = _FAR
-        return costs
+        self.alone = np.pad(np.r_[0, np.cumsum(right + PENALTY)], around, "edge")
 
     def row(self, i: int, after: np.ndarray, second: np.ndarray, kinds: bool = False):
-        """The costs of row ``i``, and with ``kinds`` also the preferred kind of each state."""
-        costs = self.choices(i, after, second)
-        best = costs.min(0)
-        j = i + self.low + np.arange(self.size)
+        """The costs of row ``i`` from rows ``i + 1`` and ``i + 2``.
+
+        With ``kinds``, also the preferred kind of group in each state.
+        """
+        a, one, next_one = self.left[i], self.right[i:i + self.size], self.right[i + 1:i + 1 + self.size]
+        costs = np.empty((len(KINDS), self.size), np.int64)
+        costs[0] = np.abs(one - a) + after[1:-1]
+        costs[1] = after[:-2] + (a + PENALTY)
+        costs[2] = _FAR
+        costs[3] = np.abs(one + next_one - a) + after[2:] + PENALTY
+        costs[4] = np.abs(one - (a + self.left[i + 1])) + second[:-2] + PENALTY
+        best = np.full(self.size + 2, _FAR)
+        inner = best[1:-1]
+        costs.min(0, out=inner)
         if i == self.n:
-            best[j == self.m] = 0
+            inner[self.m - i - self.low] = 0
         # Using right lines alone up to a later state of the row, then going on from there.
-        alone = self.alone[np.clip(j, 0, self.m)]
-        best = np.minimum.accumulate((best + alone)[::-1])[::-1] - alone
-        best[(j < 0) | (j > self.m)] = _FAR
+        alone = self.alone[i:i + self.size]
+        inner += alone
+        np.minimum.accumulate(inner[::-1], out=inner[::-1])
+        inner -= alone
+        inner[:max(0, -i - self.low)] = _FAR
+        inner[self.m - i - self.low + 1:] = _FAR
         if not kinds:
             return best
-        costs[2] = np.where(j < self.m, self.right[np.clip(j, 0, self.m)] + PENALTY
-                            + np.r_[best[1:], _FAR], _FAR)
+        costs[2] = one + best[2:] + PENALTY
         return best, costs.argmin(0).astype(np.int8)
 
     def solve(self) -> tuple[int, list[int] | None]:
         """The least cost, and the kinds of the groups if no cut outside the band can match it."""
         block = math.isqrt(self.n) + 1
-        nothing = np.full(self.size, _FAR)
+        nothing = np.full(self.size + 2, _FAR)
         after, second, kept = nothing, nothing, {}
         for i in range(self.n, -1, -1):
             if i % block == block - 1 or i == self.n:
                 kept[i // block] = after, second
             after, second = self.row(i, after, second), after
-        total = int(after[-self.low])
+        total = int(after[1 - self.low])
         outside = PENALTY * (self.size + 1)
         if total >= outside and self.size < 2 * (self.n + self.m) + 1:
             return total, None
